@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from asterion.functions import payloads
 from asterion.functions.timeparse import parse_utc_timestamp
+from asterion.operators.rows import keep_where
 from asterion.schemas import LAKE_RECORD, LAKE_RECORD_COLUMNS, SERIES_MEASURES, THREAT_LEVELS
 
 DATA_PREFIX = "lake/topic="
@@ -66,7 +67,7 @@ def parse_records(data: DataFrame) -> DataFrame:
     # A clean parse proves an object; only lines with a parse problem get the exact check.
     is_object = (F.when(F.col("_r").isNull(), F.lit(False))
                  .when(F.col("_r").getField("_corrupt_record").isNull(), F.lit(True))
-                 .otherwise(payloads.kind(payloads.shape(F.col("line"))) == "object"))
+                 .otherwise(payloads.json_type(payloads.shape(F.col("line"))).startswith("OBJECT")))
     path = F.col("path")
     return parsed.select(
         *[c for c in data.columns],
@@ -86,6 +87,12 @@ def rejection_reason() -> Column:
             .when(level.isNotNull() & ~level.isin(*THREAT_LEVELS), F.lit("bad_level")))
 
 
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Committed data lines that parse as one JSON object, with their record fields."""
+    parsed = parse_records(committed_data_lines(lines))
+    return keep_where(parsed, F.col("is_object"))
+
+
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Every committed data line, parsed, with ``reason`` (null when accepted)."""
     return parse_records(committed_data_lines(lines)).withColumn("reason", rejection_reason())
@@ -100,8 +107,8 @@ def accepted_records(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_records(committed_data_lines(lines))
     level = F.col("threat_level")
-    good = parsed.filter(F.col("is_object") & F.col("object_id").isNotNull()
-                         & (level.isNull() | level.isin(*THREAT_LEVELS)))
+    good = keep_where(parsed, F.col("is_object") & F.col("object_id").isNotNull()
+                      & (level.isNull() | level.isin(*THREAT_LEVELS)))
     return good.withColumns({
         "stored_level": level,
         "threat_level": F.coalesce(level, F.lit("BAJO")),

@@ -67,7 +67,8 @@ def parse_records(data: DataFrame) -> DataFrame:
     # A clean parse proves an object; only lines with a parse problem get the exact check.
     is_object = (F.when(F.col("_r").isNull(), F.lit(False))
                  .when(F.col("_r").getField("_corrupt_record").isNull(), F.lit(True))
-                 .otherwise(payloads.json_type(payloads.shape(F.col("line"))).startswith("OBJECT")))
+                 .otherwise(F.coalesce(payloads.json_type(payloads.shape(F.col("line"))).startswith("OBJECT"),
+                                        F.lit(False))))
     path = F.col("path")
     return parsed.select(
         *[c for c in data.columns],

@@ -91,7 +91,7 @@ def inspect_payloads(df: DataFrame, text: str) -> DataFrame:
         if expected == "number":
             wrong.append(exact & ~payloads.is_null_type(t) & ~right_kind)
     is_object = (F.when(~F.col("_parsed"), F.lit(False))
-                 .when(exact, F.col("_t_root").startswith("OBJECT"))
+                 .when(exact, F.coalesce(F.col("_t_root").startswith("OBJECT"), F.lit(False)))
                  .otherwise(F.lit(True)))
     decoded = typed.select(*keep, *values, is_object.alias("_is_object"),
                            functools.reduce(operator.or_, wrong).alias("_wrong_type"))

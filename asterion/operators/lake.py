@@ -51,6 +51,25 @@ def committed_files(lines: DataFrame) -> DataFrame:
             .filter(F.col("path").endswith(".json")).distinct())
 
 
+def commit_order(lines: DataFrame) -> DataFrame:
+    """Each committed data file with the position of its first listing: ``(path, batch, entry)``.
+
+    ``batch`` is the commit-log file's number and ``entry`` the line within
+    it, so ordering by both replays the files in the order they were committed.
+    """
+    log = lines.filter(F.col("path").startswith(LOG_PREFIX))
+    uri = F.get_json_object(F.col("line"), "$.path")
+    parts = F.split(uri, "/")
+    n = F.size(parts)
+    suffixes = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
+                           lambda i: F.array_join(F.slice(parts, i, n - i + 1), "/"))
+    candidates = F.filter(suffixes, lambda s: s.startswith(DATA_PREFIX) & s.endswith(".json"))
+    listed = log.select(F.regexp_extract("path", r"(\d+)$", 1).try_cast("long").alias("batch"),
+                        F.col("line_no").alias("entry"), F.explode(candidates).alias("file"))
+    first = listed.groupBy("file").agg(F.min(F.struct("batch", "entry")).alias("at"))
+    return first.select(F.col("file").alias("path"), "at.batch", "at.entry")
+
+
 def committed_data_lines(lines: DataFrame) -> DataFrame:
     """Lines of committed data files only (a semi-join on the file path)."""
     return data_lines(lines).join(committed_files(lines), "path", "left_semi")
@@ -99,14 +118,13 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     return parse_records(committed_data_lines(lines)).withColumn("reason", rejection_reason())
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """Accepted lake records: committed, one JSON object, an object id, a known or absent level.
+def accept(parsed: DataFrame) -> DataFrame:
+    """Accepted records among parsed lines (batch or stream).
 
     ``threat_level`` gets the exporter's default (absent or null is BAJO), the
     stored level stays in ``stored_level``, and ``event_time`` is the record's
     timestamp parsed as UTC (null when unparseable).
     """
-    parsed = parse_records(committed_data_lines(lines))
     level = F.col("threat_level")
     good = keep_where(parsed, F.col("is_object") & F.col("object_id").isNotNull()
                       & (level.isNull() | level.isin(*THREAT_LEVELS)))
@@ -117,6 +135,11 @@ def accepted_records(lines: DataFrame) -> DataFrame:
     })
 
 
+def accepted_records(lines: DataFrame) -> DataFrame:
+    """Accepted lake records: committed, one JSON object, an object id, a known or absent level."""
+    return accept(parse_records(committed_data_lines(lines)))
+
+
 def zero_if_missing(value: Column) -> Column:
     """The exporter's default: absent, null or NaN measures read as 0."""
     v = value.cast("double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from asterion.functions import physics
 from asterion.functions.labels import record_json as record_json_of
-from asterion.operators import gauges, lake, reductions
+from asterion.operators import gauges, insights, lake, reductions
 from asterion.operators.alerts import threshold_alerts as alerts_of
 from asterion.operators.ranking import global_rank
 from asterion.schemas import ENRICHED_COLUMNS, LAKE_PARTITIONS, LAKE_RECORD_COLUMNS, LINES
@@ -308,3 +308,25 @@ def convert_lake_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     lakefiles.write_parquet_lake(rows, out)
     return lakefiles.read_parquet_lake(spark, out).select("path", "line_no", *LAKE_RECORD_COLUMNS,
                                                           *LAKE_PARTITIONS)
+
+
+# --- beyond the dashboard ---------------------------------------------------------------------
+
+def threat_level_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the level from size, distance and period on odd lines; label the even lines."""
+    usable = insights.usable_for_model(records(spark, tables_dir))
+    odd = F.col("line_no") % 2 == 1
+    model = insights.train_threat_model(usable.filter(odd))
+    held_out = usable.filter(~odd)
+    return insights.predict_levels(model, held_out).select("path", "line_no", "predicted_level")
+
+
+def observation_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects ranked for follow-up telescope time."""
+    recs = records(spark, tables_dir)
+    return insights.observation_priority(recs, reductions.latest_series(recs))
+
+
+def likely_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earth-crossing objects and the time of their next return."""
+    return insights.likely_returns(records(spark, tables_dir))

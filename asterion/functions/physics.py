@@ -97,8 +97,7 @@ def apoapsis(a_m: Column, e: Column) -> Column:
 def crosses_earth_orbit(periapsis_m: Column, apoapsis_m: Column) -> Column:
     """1 when periapsis < 1.017 AU and apoapsis > 0.983 AU (both strict), else 0, null included."""
     inner, outer = EARTH_BAND_AU
-    crossing = ((periapsis_m / F.lit(AU_M) < F.lit(outer))
-                & (apoapsis_m / F.lit(AU_M) > F.lit(inner)))
+    crossing = ((periapsis_m < F.lit(outer * AU_M)) & (apoapsis_m > F.lit(inner * AU_M)))
     return F.when(crossing, F.lit(1)).otherwise(F.lit(0))
 
 

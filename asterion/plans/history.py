@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asterion.sources.tables import read_table
 from asterion.functions.labels import MEASURE_SUFFIXES, series_label
 from asterion.operators import history, scrape
 from asterion.operators.ranking import top_k_per_group
@@ -24,7 +25,7 @@ DAY_SECONDS = 86_400
 
 
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "scrape_samples"))
+    return read_table(spark, table_path(tables_dir, "scrape_samples"))
 
 
 def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

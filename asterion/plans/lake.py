@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asterion.sources.tables import read_table
 from asterion.functions import physics
 from asterion.functions.labels import record_json as record_json_of
 from asterion.operators import gauges, insights, lake, reductions
@@ -24,7 +25,7 @@ ALL_LEVELS = ["ALTO", "MEDIO", "BAJO"]
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(LINES).parquet(table_path(tables_dir, "lake_lines"))
+    return read_table(spark, table_path(tables_dir, "lake_lines"), LINES)
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:

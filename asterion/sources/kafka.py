@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from asterion.sources.tables import spread
 from asterion.operators.observations import inspect_payloads
 from asterion.schemas import KAFKA_SOURCE
 
@@ -45,7 +46,7 @@ def only_topic(messages: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
 
 def read_topic_table(spark: SparkSession, path: str, topic: str = RAW_TOPIC) -> DataFrame:
     """A Parquet export of a topic, in the Kafka source's schema, restricted to ``topic``."""
-    return only_topic(spark.read.schema(KAFKA_SOURCE).parquet(path), topic)
+    return spread(only_topic(spark.read.schema(KAFKA_SOURCE).parquet(path), topic))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def stack_series(records: DataFrame) -> DataFrame:
              "BAJO": "asteroid_threat_low_total"}
     counts = threat_counts(records)
     series = F.create_map(*[x for kv in names.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return counts.select(series.getItem(F.col("threat_level")).alias("series"),
+    return counts.select(series[F.col("threat_level")].alias("series"),
                          F.col("rows").cast("double").alias("value"))
 
 

@@ -51,7 +51,7 @@ def with_features(df: DataFrame) -> DataFrame:
 def train_threat_model(train: DataFrame, max_depth: int = 6, seed: int = 42):
     """Fit a decision tree from the features to the stored level (ALTO, MEDIO, BAJO)."""
     label = F.create_map(*[x for kv in _LEVEL_INDEX.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    labelled = with_features(train).withColumn("label", label.getItem(F.col("threat_level")))
+    labelled = with_features(train).withColumn("label", label[F.col("threat_level")])
     names = list(model_features(F.lit(1.0), F.lit(1.0), F.lit(1.0)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),

@@ -1,3 +1,260 @@
-"""DuckDB reference SQL for lake jobs; see ``asterion.plans.sql``."""
+"""DuckDB reference SQL for the lake jobs in ``asterion.plans.lake``.
 
-STATEMENTS: dict[str, str] = {}
+Each statement restates what its job returns, independently of Spark: the
+committed-file rule, JSON acceptance, the level default and the reductions.
+Statements read ``lake_lines`` and ``alert_rules`` as views.
+"""
+
+from __future__ import annotations
+
+
+def _number(field: str) -> str:
+    """A stored JSON number as DOUBLE (NaN kept); null when absent, null or not a number."""
+    return (f"CASE WHEN json_type(j, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN CAST(j ->> '$.{field}' AS DOUBLE) END")
+
+
+def _zero_if_missing(field: str) -> str:
+    return f"CASE WHEN {field} IS NULL OR isnan({field}) THEN 0.0 ELSE {field} END"
+
+
+# Committed data lines parsed as JSON objects, then the accepted records among them.
+ACCEPTED_LAKE_RECORDS = rf"""
+WITH lake_log AS (
+    SELECT try_cast(line AS JSON) ->> '$.path' AS uri
+    FROM lake_lines
+    WHERE starts_with(path, 'lake/_spark_metadata/')
+),
+lake_data AS (
+    SELECT path, line_no, line
+    FROM lake_lines
+    WHERE starts_with(path, 'lake/topic=') AND ends_with(path, '.json')
+),
+committed AS (
+    SELECT DISTINCT f.path
+    FROM (SELECT DISTINCT path FROM lake_data) f
+    JOIN lake_log l ON l.uri IS NOT NULL AND ends_with(l.uri, '/' || f.path)
+),
+committed_lines AS (
+    SELECT path, line_no, line, try_cast(line AS JSON) AS j
+    FROM lake_data
+    WHERE path IN (SELECT path FROM committed)
+),
+lake_objects AS (
+    SELECT path, line_no, j,
+           j ->> '$.object_id' AS object_id,
+           j ->> '$.threat_level' AS stored_level,
+           j ->> '$.timestamp' AS ts_text,
+           {_number('mass_kg')} AS mass_kg,
+           {_number('density_kg_m3')} AS density_kg_m3,
+           {_number('min_distance_au')} AS min_distance_au,
+           {_number('impact_probability')} AS impact_probability,
+           {_number('orbital_period_days')} AS orbital_period_days,
+           {_number('diameter_m')} AS diameter_m,
+           {_number('celestial_coords.ra_hours')} AS ra_hours,
+           {_number('celestial_coords.dec_degrees')} AS dec_degrees,
+           {_number('observation_id')} AS observation_id
+    FROM committed_lines
+    WHERE json_type(j) = 'OBJECT'
+),
+accepted AS (
+    SELECT *,
+           coalesce(stored_level, 'BAJO') AS threat_level,
+           CASE WHEN regexp_full_match(ts_text,
+                     '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+                THEN try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN ts_text
+                                   ELSE ts_text || '+00:00' END AS TIMESTAMPTZ) END AS event_time
+    FROM lake_objects
+    WHERE object_id IS NOT NULL AND (stored_level IS NULL OR stored_level IN ('ALTO', 'MEDIO', 'BAJO'))
+),
+levels(threat_level) AS (VALUES ('ALTO'), ('MEDIO'), ('BAJO')),
+latest AS (
+    SELECT object_id, threat_level,
+           {_zero_if_missing('mass_kg')} AS mass_kg,
+           {_zero_if_missing('density_kg_m3')} AS density_kg_m3,
+           {_zero_if_missing('min_distance_au')} AS min_distance_au,
+           {_zero_if_missing('impact_probability')} AS impact_probability,
+           {_zero_if_missing('orbital_period_days')} AS orbital_period_days
+    FROM (SELECT *, row_number() OVER (PARTITION BY object_id, threat_level
+                                       ORDER BY event_time DESC NULLS LAST, path DESC, line_no DESC) AS rn
+          FROM accepted)
+    WHERE rn = 1
+)
+"""
+
+TOTAL_COUNT = ACCEPTED_LAKE_RECORDS + """
+SELECT CAST(count(*) AS BIGINT) AS total FROM accepted
+"""
+
+THREAT_COUNTS = ACCEPTED_LAKE_RECORDS + """
+SELECT l.threat_level, CAST(count(a.path) AS BIGINT) AS rows
+FROM levels l LEFT JOIN accepted a ON a.threat_level = l.threat_level
+GROUP BY l.threat_level
+"""
+
+THREAT_DISTRIBUTION = ACCEPTED_LAKE_RECORDS + """
+SELECT l.threat_level, CAST(count(a.path) AS BIGINT) AS rows,
+       count(a.path) / nullif((SELECT count(*) FROM accepted), 0) AS share
+FROM levels l LEFT JOIN accepted a ON a.threat_level = l.threat_level
+GROUP BY l.threat_level
+"""
+
+STACK_SERIES = ACCEPTED_LAKE_RECORDS + """
+SELECT CASE l.threat_level WHEN 'ALTO' THEN 'asteroid_threat_high_total'
+                           WHEN 'MEDIO' THEN 'asteroid_threat_medium_total'
+                           ELSE 'asteroid_threat_low_total' END AS series,
+       CAST(count(a.path) AS DOUBLE) AS value
+FROM levels l LEFT JOIN accepted a ON a.threat_level = l.threat_level
+GROUP BY l.threat_level
+"""
+
+LATEST_SERIES = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, threat_level, mass_kg, density_kg_m3, min_distance_au, impact_probability,
+       orbital_period_days
+FROM latest
+"""
+
+FILL_DEFAULTS = ACCEPTED_LAKE_RECORDS + f"""
+SELECT path, line_no, object_id, threat_level,
+       {_zero_if_missing('mass_kg')} AS mass_kg,
+       {_zero_if_missing('density_kg_m3')} AS density_kg_m3,
+       {_zero_if_missing('min_distance_au')} AS min_distance_au,
+       {_zero_if_missing('impact_probability')} AS impact_probability,
+       {_zero_if_missing('orbital_period_days')} AS orbital_period_days
+FROM accepted
+"""
+
+MAX_DISTANCE_BY_OBJECT = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, max(min_distance_au) AS value FROM latest GROUP BY object_id
+"""
+
+MAX_MASS_BY_OBJECT = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, max(mass_kg) AS value FROM latest GROUP BY object_id
+"""
+
+MAX_DENSITY_BY_OBJECT = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, max(density_kg_m3) AS value FROM latest GROUP BY object_id
+"""
+
+FILTER_LEVELS = ACCEPTED_LAKE_RECORDS + """
+SELECT * FROM latest WHERE threat_level IN ('ALTO', 'MEDIO')
+"""
+
+FILTER_PERIOD = ACCEPTED_LAKE_RECORDS + """
+SELECT * FROM latest WHERE orbital_period_days <= 500
+"""
+
+TOP_RISK = ACCEPTED_LAKE_RECORDS + """
+SELECT CAST(row_number() OVER (ORDER BY impact_probability DESC, object_id, threat_level) AS INTEGER) AS rank,
+       object_id, threat_level, impact_probability
+FROM latest
+ORDER BY impact_probability DESC, object_id, threat_level
+LIMIT 50
+"""
+
+DISTINCT_LEVELS = ACCEPTED_LAKE_RECORDS + """
+SELECT DISTINCT threat_level FROM accepted
+"""
+
+DISTINCT_OBJECTS = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, CAST(count(*) AS BIGINT) AS records FROM accepted GROUP BY object_id
+"""
+
+RISK_SUMMARY = ACCEPTED_LAKE_RECORDS + f"""
+SELECT l.threat_level,
+       CAST(count(a.path) AS BIGINT) AS records,
+       CAST(count(DISTINCT a.object_id) AS BIGINT) AS objects,
+       sum({_zero_if_missing('a.impact_probability')}) AS total_probability,
+       avg({_zero_if_missing('a.impact_probability')}) AS mean_probability,
+       max({_zero_if_missing('a.impact_probability')}) AS max_probability
+FROM levels l LEFT JOIN accepted a ON a.threat_level = l.threat_level
+GROUP BY l.threat_level
+"""
+
+SPLIT_CORRUPT = ACCEPTED_LAKE_RECORDS + """
+SELECT path, line_no,
+       CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed_json'
+            WHEN j ->> '$.object_id' IS NULL THEN 'missing_id'
+            WHEN j ->> '$.threat_level' IS NOT NULL
+                 AND j ->> '$.threat_level' NOT IN ('ALTO', 'MEDIO', 'BAJO') THEN 'bad_level'
+       END AS reason
+FROM committed_lines
+"""
+
+SKY_CELL_COUNTS = ACCEPTED_LAKE_RECORDS + """
+SELECT CAST(((floor(ra_hours) % 24) + 24) % 24 AS INTEGER) AS ra_cell,
+       CAST(greatest(-90, least(80, floor(dec_degrees / 10) * 10)) AS INTEGER) AS dec_cell,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT object_id) AS BIGINT) AS objects,
+       CAST(count(*) FILTER (WHERE threat_level = 'ALTO') AS BIGINT) AS high
+FROM accepted
+WHERE ra_hours IS NOT NULL AND dec_degrees IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REPLICA_SPREAD = ACCEPTED_LAKE_RECORDS + """
+SELECT CAST(observation_id AS BIGINT) AS observation_id,
+       CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT threat_level) AS BIGINT) AS levels,
+       max(ra_hours) - min(ra_hours) AS ra_spread,
+       max(dec_degrees) - min(dec_degrees) AS dec_spread
+FROM accepted
+WHERE observation_id IS NOT NULL
+GROUP BY 1
+"""
+
+DESIGNATION_COLLISIONS = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, CAST(count(DISTINCT observation_id) AS BIGINT) AS observations,
+       CAST(count(*) AS BIGINT) AS records
+FROM accepted
+WHERE observation_id IS NOT NULL
+GROUP BY object_id
+HAVING count(DISTINCT observation_id) >= 2
+"""
+
+THRESHOLD_ALERTS = ACCEPTED_LAKE_RECORDS + """
+, measured AS (
+    SELECT a.path, a.line_no, a.object_id, r.rule_id, r.rule_name, r.severity, r.comparison, r.threshold,
+           CASE WHEN json_type(a.j, '$.' || r.measure) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                THEN CAST(a.j ->> ('$.' || r.measure) AS DOUBLE) END AS value
+    FROM accepted a, alert_rules r
+    WHERE r.enabled
+)
+SELECT path, line_no, rule_id, object_id, rule_name, severity, value
+FROM measured
+WHERE value IS NOT NULL AND NOT isnan(value)
+  AND CASE comparison WHEN '<' THEN value < threshold WHEN '<=' THEN value <= threshold
+                      WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold ELSE false END
+"""
+
+ORPHAN_LAKE_FILES = ACCEPTED_LAKE_RECORDS + """
+SELECT path, CAST(count(*) AS BIGINT) AS lines,
+       coalesce(json_type(try_cast(arg_max(line, line_no) AS JSON)), '') <> 'OBJECT' AS bad_last_line
+FROM lake_data
+WHERE path NOT IN (SELECT path FROM committed)
+GROUP BY path
+"""
+
+STATEMENTS = {
+    "total_count": TOTAL_COUNT,
+    "threat_counts": THREAT_COUNTS,
+    "threat_distribution": THREAT_DISTRIBUTION,
+    "stack_series": STACK_SERIES,
+    "latest_series": LATEST_SERIES,
+    "fill_defaults": FILL_DEFAULTS,
+    "max_distance_by_object": MAX_DISTANCE_BY_OBJECT,
+    "max_mass_by_object": MAX_MASS_BY_OBJECT,
+    "max_density_by_object": MAX_DENSITY_BY_OBJECT,
+    "filter_levels": FILTER_LEVELS,
+    "filter_period": FILTER_PERIOD,
+    "top_risk": TOP_RISK,
+    "distinct_levels": DISTINCT_LEVELS,
+    "distinct_objects": DISTINCT_OBJECTS,
+    "risk_summary": RISK_SUMMARY,
+    "split_corrupt": SPLIT_CORRUPT,
+    "sky_cell_counts": SKY_CELL_COUNTS,
+    "replica_spread": REPLICA_SPREAD,
+    "designation_collisions": DESIGNATION_COLLISIONS,
+    "threshold_alerts": THRESHOLD_ALERTS,
+    "orphan_lake_files": ORPHAN_LAKE_FILES,
+}

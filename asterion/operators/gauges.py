@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from asterion.functions.labels import MEASURE_SUFFIXES, series_label
 from asterion.operators.ranking import top_k
-from asterion.operators.reductions import distinct_records, latest_series, max_by_object, threat_counts
+from asterion.operators.reductions import (distinct_records, filter_levels, latest_series, max_by_object,
+                                           threat_counts)
 
 # Gauge names: the unlabelled counts, and the per-series last values.
 COUNT_GAUGES = {
@@ -88,7 +89,6 @@ def labelled_maxima(snapshot: DataFrame, levels: list[str] | None = None) -> Dat
 
 def top_risk(snapshot: DataFrame, k: int = 50, levels: list[str] | None = None) -> DataFrame:
     """The ``k`` series with the highest last probability (ties: object_id, then level)."""
-    from asterion.operators.reductions import filter_levels
     chosen = filter_levels(snapshot, levels)
     order = [F.col("impact_probability").desc(), F.col("object_id").asc(), F.col("threat_level").asc()]
     return top_k(chosen, k, order).select("rank", "object_id", "threat_level", "impact_probability")

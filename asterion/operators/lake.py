@@ -70,6 +70,25 @@ def commit_order(lines: DataFrame) -> DataFrame:
     return first.select(F.col("file").alias("path"), "at.batch", "at.entry")
 
 
+def commit_times(lines: DataFrame) -> DataFrame:
+    """Each committed data file with the time its first commit-log entry records.
+
+    Spark's file sink notes each file's ``modificationTime`` (epoch ms) in the
+    log; that is when the file became visible to readers.
+    """
+    log = lines.filter(F.col("path").startswith(LOG_PREFIX))
+    uri = F.get_json_object(F.col("line"), "$.path")
+    parts = F.split(uri, "/")
+    n = F.size(parts)
+    suffixes = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
+                           lambda i: F.array_join(F.slice(parts, i, n - i + 1), "/"))
+    candidates = F.filter(suffixes, lambda s: s.startswith(DATA_PREFIX) & s.endswith(".json"))
+    listed = log.select(F.get_json_object(F.col("line"), "$.modificationTime").try_cast("long").alias("ms"),
+                        F.explode(candidates).alias("path"))
+    first = listed.groupBy("path").agg(F.min("ms").alias("ms"))
+    return first.select("path", F.timestamp_millis(F.col("ms")).alias("committed_at"))
+
+
 def committed_data_lines(lines: DataFrame) -> DataFrame:
     """Lines of committed data files only (a semi-join on the file path)."""
     return data_lines(lines).join(committed_files(lines), "path", "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterion.functions.labels import record_json
+from asterion.functions.timeparse import utc_day_start
 from asterion.operators.lake import fill_defaults, stored_record
 from asterion.schemas import ENRICHED_COLUMNS, SERIES_MEASURES, THREAT_LEVELS
 
@@ -42,16 +43,14 @@ def threat_counts(records: DataFrame, with_share: bool = False) -> DataFrame:
     level = F.col("threat_level")
     one_row = records.agg(F.count(F.lit(1)).alias("_total"),
                           *[F.count_if(level == lvl).alias(lvl) for lvl in THREAT_LEVELS])
-    share = [] if not with_share else [F.lit(0)]
     rows = []
     for lvl in THREAT_LEVELS:
         fields = [F.lit(lvl).alias("threat_level"), F.col(lvl).alias("rows")]
-        if share:
+        if with_share:
             fields.append(F.try_divide(F.col(lvl).cast("double"),
                                        F.nullif(F.col("_total"), F.lit(0)).cast("double")).alias("share"))
         rows.append(F.struct(*fields))
-    out = one_row.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
-    return out
+    return one_row.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
 
 
 def threat_distribution(records: DataFrame) -> DataFrame:
@@ -216,7 +215,6 @@ def designation_collisions(records: DataFrame) -> DataFrame:
 
 def threat_history(records: DataFrame) -> DataFrame:
     """Records per UTC day and level, by observation time (late records in their own day)."""
-    from asterion.functions.timeparse import utc_day_start
     timed = records.filter(F.col("event_time").isNotNull())
     return (timed.groupBy(utc_day_start(F.col("event_time")).alias("window_start"), "threat_level")
             .agg(F.count(F.lit(1)).alias("rows")))
@@ -227,3 +225,31 @@ def object_details(records: DataFrame, ids: list[str]) -> DataFrame:
     chosen = records.filter(F.col("object_id").isin(*ids))
     distinct = chosen.select(stored_record(chosen).alias("r")).distinct()
     return distinct.select(*[F.col("r").getField(c).alias(c) for c in ENRICHED_COLUMNS])
+
+
+def lake_freshness(records: DataFrame, commits: DataFrame, late_hours: float = 1.0) -> DataFrame:
+    """Per lake date and partition: files, records, and how long records took to become visible.
+
+    The lag of a record is its file's commit time minus its observation time;
+    a record is late when the lag exceeds ``late_hours``.
+    """
+    timed = records.filter(F.col("event_time").isNotNull()).join(commits, "path")
+    lag = (F.unix_micros("committed_at") - F.unix_micros("event_time")) / F.lit(3_600_000_000.0)
+    return (timed.withColumn("lag_hours", lag)
+            .groupBy("date", "partition")
+            .agg(F.count_distinct("path").alias("files"),
+                 F.count(F.lit(1)).alias("records"),
+                 F.count_if(F.col("lag_hours") > F.lit(late_hours)).alias("late_records"),
+                 F.percentile_approx("lag_hours", 0.5, 10_000).alias("median_lag_hours"),
+                 F.max("lag_hours").alias("max_lag_hours")))
+
+
+def quarantine_trend(judged: DataFrame, time_col: str) -> DataFrame:
+    """Per UTC day of ``time_col`` and reason: rejected inputs and their share of the day's inputs."""
+    day = utc_day_start(F.col(time_col)).alias("day")
+    per_day = judged.groupBy(day).agg(F.count(F.lit(1)).alias("_day_total"),
+                                      F.count_if(F.col("reason").isNotNull()).alias("_rejected"))
+    rejected = judged.filter(F.col("reason").isNotNull()).groupBy(day, "reason").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return rejected.join(per_day, "day").select(
+        "day", "reason", "rows", (F.col("rows") / F.col("_day_total")).alias("share_of_day"))

@@ -17,6 +17,7 @@ from asterion.functions.labels import record_json as record_json_of
 from asterion.operators import gauges, insights, lake, reductions
 from asterion.operators.alerts import threshold_alerts as alerts_of
 from asterion.operators.ranking import global_rank
+from asterion.operators.rows import keep_where
 from asterion.schemas import ENRICHED_COLUMNS, LAKE_PARTITIONS, LAKE_RECORD_COLUMNS, LINES
 from asterion.session import scratch_path, table_path
 from asterion.sources import lakefiles
@@ -64,7 +65,7 @@ def read_lake_dates(spark: SparkSession, tables_dir: str, first: str = "2025-03-
     folder_date = F.regexp_extract(F.col("path"), r"(?:^|/)date=([^/]*)", 1).try_cast("date")
     in_range = data.filter(folder_date.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     committed = in_range.join(lake.committed_files(lines(spark, tables_dir)), "path", "left_semi")
-    objs = lake.keep_where(lake.parse_records(committed), F.col("is_object"))
+    objs = keep_where(lake.parse_records(committed), F.col("is_object"))
     return objs.select("path", "line_no", *LAKE_RECORD_COLUMNS, *LAKE_PARTITIONS)
 
 
@@ -331,3 +332,9 @@ def observation_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
 def likely_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earth-crossing objects and the time of their next return."""
     return insights.likely_returns(records(spark, tables_dir))
+
+
+def lake_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lake date and partition: files, records and the lag from observation to commit."""
+    all_lines = lines(spark, tables_dir)
+    return reductions.lake_freshness(lake.accepted_records(all_lines), lake.commit_times(all_lines))

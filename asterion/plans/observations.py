@@ -14,6 +14,7 @@ from asterion.functions import draws
 from asterion.functions.labels import designation as designation_of
 from asterion.functions.timeparse import utc_date
 from asterion.operators import enrich as E
+from asterion.operators import reductions
 from asterion.operators.observations import accepted, canonical_object_id, has_distance
 from asterion.schemas import ENRICHED_COLUMNS, OBSERVATION_COLUMNS
 from asterion.session import scratch_path, table_path
@@ -163,3 +164,8 @@ def partition_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accepted(spark, tables_dir).select(
         *_key_out(), cols["topic"].alias("lake_topic"), cols["partition"].alias("lake_partition"),
         cols["date"].alias("lake_date"))
+
+
+def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per day of arrival and reason, with their share of the day's messages."""
+    return reductions.quarantine_trend(decode_messages(_messages(spark, tables_dir)), "msg_timestamp")

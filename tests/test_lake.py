@@ -153,3 +153,10 @@ def test_distinct_records_round_trip(spark, odd_dir):
             per_object[rec["object_id"]].add(json.dumps({k: v for k, v in rec.items() if v is not None},
                                                         sort_keys=True))
     assert info.count() == sum(len(v) for v in per_object.values())
+
+
+def test_lake_freshness_covers_every_timed_record(spark, odd_dir):
+    fresh = plans.lake_freshness(spark, odd_dir)
+    timed = plans.records(spark, odd_dir).filter(F.col("event_time").isNotNull()).count()
+    assert fresh.agg(F.sum("records")).first()[0] == timed
+    assert fresh.filter(F.col("late_records") > F.col("records")).count() == 0

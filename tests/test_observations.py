@@ -110,3 +110,10 @@ def test_jitter_and_designation(spark, small_dir):
                        designation_of(F.col("timestamp"), E.DEFAULT_SEED + 1, *keys).alias("b"))
     both = both.filter(F.col("a").isNotNull())
     assert both.filter(F.col("a") != F.col("b")).count() > 0.9 * both.count()
+
+
+def test_quarantine_trend_counts_every_rejection(spark, odd_dir):
+    trend = plans.quarantine_trend(spark, odd_dir)
+    rejected = plans.validate_observations(spark, odd_dir).filter(F.col("status") == "rejected").count()
+    assert trend.agg(F.sum("rows")).first()[0] == rejected
+    assert trend.filter((F.col("share_of_day") <= 0) | (F.col("share_of_day") > 1)).count() == 0

@@ -99,7 +99,7 @@ def dashboard_snapshot(records: DataFrame) -> DataFrame:
     snapshot = latest_series(records)
     no_rank = F.lit(None).cast("int").alias("rank")
     counts = threat_counts(records, with_share=True)
-    total = records.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+    total = counts.agg(F.sum("rows").cast("double").alias("value")).select(
         F.lit("objects_detected").alias("panel"), F.lit("total").alias("series"), no_rank, "value")
     shares = counts.select(F.lit("threat_distribution").alias("panel"),
                            F.col("threat_level").alias("series"), no_rank, F.col("share").alias("value"))

@@ -19,7 +19,7 @@ from asterion.operators.alerts import threshold_alerts as alerts_of
 from asterion.operators.ranking import global_rank
 from asterion.operators.rows import keep_where
 from asterion.schemas import ENRICHED_COLUMNS, LAKE_PARTITIONS, LAKE_RECORD_COLUMNS, LINES
-from asterion.session import scratch_path, table_path
+from asterion.session import materialize, scratch_path, table_path
 from asterion.sources import lakefiles
 
 ALL_LEVELS = ["ALTO", "MEDIO", "BAJO"]
@@ -212,7 +212,8 @@ def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gauges.metric_samples(records(spark, tables_dir))
+    """The exporter's ten gauges; the parsed records are written once and reduced three ways."""
+    return gauges.metric_samples(materialize(records(spark, tables_dir), "gauge-records"))
 
 
 def lake_gauge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,12 +222,12 @@ def lake_gauge_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rejected lines are written with their reason, and the gauges to a
     table, which is what the result reads back.
     """
-    all_lines = lines(spark, tables_dir)
     root = scratch_path(spark, "gauge-export")
-    judged = lake.judged_lines(all_lines)
+    judged = materialize(lake.judged_lines(lines(spark, tables_dir)), "gauge-export-judged")
     judged.filter(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line") \
         .write.parquet(f"{root}/rejected")
-    gauges.metric_samples(lake.accepted_records(all_lines)).write.parquet(f"{root}/gauges")
+    accepted = lake.accept(judged.filter(F.col("reason").isNull()).drop("reason"))
+    gauges.metric_samples(accepted).write.parquet(f"{root}/gauges")
     return spark.read.parquet(f"{root}/gauges").select(*gauges.GAUGE_COLUMNS)
 
 
@@ -235,7 +236,8 @@ def stack_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gauges.dashboard_snapshot(records(spark, tables_dir))
+    """Every panel's figures; the parsed records are written once and reduced per panel."""
+    return gauges.dashboard_snapshot(materialize(records(spark, tables_dir), "dashboard-records"))
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

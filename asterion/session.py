@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on; the rest is left to the cluster.
 RECOMMENDED_CONF = {
@@ -62,3 +62,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet input table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the work root and return the table read back.
+
+    Jobs that reduce the same parsed rows several ways use this so the JSON
+    parse runs once; the written table also cuts the lineage, so a lost
+    executor does not send later stages back to the raw text.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

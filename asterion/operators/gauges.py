@@ -67,6 +67,16 @@ def metric_samples(records: DataFrame) -> DataFrame:
             .unionByName(info_gauges(distinct_records(records))))
 
 
+def stack(frames: dict[str, DataFrame], value: str = "value") -> DataFrame:
+    """Several single-valued results combined into one labelled ``(series, value)`` result."""
+    parts = [df.select(F.lit(label).alias("series"), F.col(value).cast("double").alias("value"))
+             for label, df in frames.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def stack_series(records: DataFrame) -> DataFrame:
     """The three level counts as one labelled result, as the distribution panel stacks them."""
     names = {"ALTO": "asteroid_threat_high_total", "MEDIO": "asteroid_threat_medium_total",

@@ -82,11 +82,16 @@ def filter_levels(snapshot: DataFrame, levels: list[str] | None = None,
     return snapshot
 
 
-def filter_objects(snapshot: DataFrame, ids: list[str] | None = None) -> DataFrame:
-    """Rows of the listed objects, matched literally; ``None`` keeps all."""
-    if ids is None:
-        return snapshot
-    return snapshot.filter(F.col("object_id").isin(*ids))
+def filter_objects(snapshot: DataFrame, ids: list[str] | None = None,
+                   pattern: str | None = None) -> DataFrame:
+    """Rows of the listed objects, matched literally, or of objects whose whole id matches
+    ``pattern``; neither keeps all.  Designations contain parentheses, so literal matching
+    is the default."""
+    if ids is not None:
+        return snapshot.filter(F.col("object_id").isin(*ids))
+    if pattern is not None:
+        return snapshot.filter(F.col("object_id").rlike(f"^(?:{pattern})$"))
+    return snapshot
 
 
 def filter_period(snapshot: DataFrame, max_days: float = 500) -> DataFrame:

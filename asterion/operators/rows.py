@@ -13,6 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def flatten_struct(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
+    """Lift the fields of struct ``column`` to top-level columns named ``prefix + field``.
+
+    The struct itself is kept; values are copied, not recomputed.
+    """
+    fields = df.schema[column].dataType.fieldNames()
+    return df.withColumns({f"{prefix}{f}": F.col(column).getField(f) for f in fields})
+
+
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows of ``df`` for which ``condition`` is true (null counts as false)."""
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])

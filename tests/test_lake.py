@@ -160,3 +160,17 @@ def test_lake_freshness_covers_every_timed_record(spark, odd_dir):
     timed = plans.records(spark, odd_dir).filter(F.col("event_time").isNotNull()).count()
     assert fresh.agg(F.sum("records")).first()[0] == timed
     assert fresh.filter(F.col("late_records") > F.col("records")).count() == 0
+
+
+def test_generic_helpers(spark):
+    from asterion.operators.gauges import stack
+    from asterion.operators.rows import flatten_struct
+    df = spark.createDataFrame([((1.0, 2.0),)], "c struct<ra_hours:double,dec_degrees:double>")
+    assert flatten_struct(df, "c").select("ra_hours", "dec_degrees").first() == (1.0, 2.0)
+    snap = spark.createDataFrame([("(2025 AB12)", "ALTO"), ("(2025 AB1)", "BAJO")], "object_id string, threat_level string")
+    assert reductions.filter_objects(snap, ["(2025 AB12)"]).count() == 1
+    assert reductions.filter_objects(snap, pattern=r"\(2025 AB1\)").count() == 1
+    assert reductions.filter_levels(snap, pattern="M.*|A.*").count() == 1
+    assert reductions.filter_levels(snap, ["todos"]).count() == 0
+    one = spark.createDataFrame([(3,)], "value int")
+    assert sorted(stack({"a": one, "b": one}).collect()) == [("a", 3.0), ("b", 3.0)]

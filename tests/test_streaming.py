@@ -81,3 +81,20 @@ def test_enrichment_stream_resumes_and_equals_batch(spark, small_dir, scratch):
     rejected = spark.read.parquet(f"{scratch}/q")
     assert rejected.count() == rejected.dropDuplicates(["msg_partition", "msg_offset"]).count()
     assert os.path.isdir(f"{scratch}/lake/_spark_metadata")
+
+
+def test_landing_files_read_with_line_numbers(spark, scratch):
+    from asterion.sources import feed
+    folder = os.path.join(scratch, "landing", "station=stn-01")
+    os.makedirs(folder)
+    # Lines made up for the test: a header, a record, a blank line, a CRLF record.
+    with open(os.path.join(folder, "obs-1.jsonl"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('# header\n{"object_id": "a"}\n\n{"object_id": "b"}\r\n')
+    batch = feed.read_text_files(spark, os.path.join(scratch, "landing")).orderBy("line_no").collect()
+    assert [(r["line_no"], r["line"]) for r in batch] == [
+        (1, "# header"), (2, '{"object_id": "a"}'), (3, ""), (4, '{"object_id": "b"}\r')]
+    stream = feed.read_text_files(spark, os.path.join(scratch, "landing"), streaming=True)
+    q = (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 4

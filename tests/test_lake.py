@@ -174,3 +174,38 @@ def test_generic_helpers(spark):
     assert reductions.filter_levels(snap, ["todos"]).count() == 0
     one = spark.createDataFrame([(3,)], "value int")
     assert sorted(stack({"a": one, "b": one}).collect()) == [("a", 3.0), ("b", 3.0)]
+
+
+def test_approximate_statistics_within_bounds(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    recs = plans.records(spark, tables)
+    exact = {r["threat_level"]: r["objects"] for r in reductions.risk_summary(recs).collect()}
+    for r in plans.approx_risk_summary(spark, tables).collect():
+        assert abs(r["approx_objects"] - exact[r["threat_level"]]) <= 0.05 * exact[r["threat_level"]]
+    import math
+    values = defaultdict(list)
+    for r in recs.select("threat_level", "diameter_m", "impact_probability").collect():
+        for m in ("diameter_m", "impact_probability"):
+            v = r[m]
+            if v is not None and v == v:
+                values[(r["threat_level"], m)].append(v)
+    for r in plans.approx_property_quantiles(spark, tables).collect():
+        data = sorted(values[(r["threat_level"], r["measure"])])
+        n = len(data)
+        assert r["values"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            lo = max(1, math.floor(target - 0.01 * n))
+            hi = min(n, math.ceil(target + 0.01 * n))
+            assert data[lo - 1] <= r[col] <= data[hi - 1], (r["threat_level"], r["measure"], col)
+
+
+def test_priority_and_returns(spark, small_dir):
+    prio = plans.observation_priority(spark, small_dir).collect()
+    assert sorted(r["priority_rank"] for r in prio) == list(range(1, len(prio) + 1))
+    ordered = sorted(prio, key=lambda r: r["priority_rank"])
+    probs = [r["max_probability"] for r in ordered]
+    assert probs == sorted(probs, reverse=True)
+    for r in plans.likely_returns(spark, small_dir).collect():
+        assert r["next_return"] > r["last_seen"]
+        assert 0.7562 * 0.99 < r["last_distance_au"] < 1.4529 * 1.01

@@ -43,3 +43,13 @@ def test_dated_lake_read_prunes_folders(spark, small_dir, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan
     assert dated.count() == rows.filter(F.col("date").between(F.lit("2025-03-10").cast("date"),
                                                               F.lit("2025-03-12").cast("date"))).count()
+
+
+def test_lake_round_trips(spark, small_dir):
+    source = lake.read_lake(spark, small_dir)
+    written = lake.write_lake(spark, small_dir)
+    assert written.count() == source.count()
+    assert written.exceptAll(source.drop("path", "line_no")).count() == 0
+    converted = lake.convert_lake_parquet(spark, small_dir)
+    assert converted.count() == source.count()
+    assert converted.exceptAll(source).count() == 0

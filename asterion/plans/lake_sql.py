@@ -235,7 +235,94 @@ WHERE path NOT IN (SELECT path FROM committed)
 GROUP BY path
 """
 
+THREAT_CLASSIFICATION = ACCEPTED_LAKE_RECORDS + """
+SELECT path, line_no, impact_probability,
+       CASE WHEN impact_probability > 0.05 THEN 'ALTO'
+            WHEN impact_probability > 0.01 THEN 'MEDIO' ELSE 'BAJO' END AS level
+FROM lake_objects
+WHERE impact_probability IS NOT NULL
+"""
+
+FLATTEN_STRUCT = ACCEPTED_LAKE_RECORDS + f"""
+SELECT path, line_no, object_id, ra_hours, dec_degrees,
+       {_number('cartesian_coords_km.x')} AS x,
+       {_number('cartesian_coords_km.y')} AS y,
+       {_number('cartesian_coords_km.z')} AS z
+FROM lake_objects
+"""
+
+SERIES_LABEL = ACCEPTED_LAKE_RECORDS + """
+SELECT object_id, 'mass' AS measure, object_id || ' – Masa' AS label, max(mass_kg) AS value
+FROM latest GROUP BY object_id
+UNION ALL
+SELECT object_id, 'density' AS measure, object_id || ' – Densidad' AS label, max(density_kg_m3) AS value
+FROM latest GROUP BY object_id
+"""
+
+SORT_REPORT = ACCEPTED_LAKE_RECORDS + """
+, maxima AS (SELECT object_id, max(min_distance_au) AS value FROM latest GROUP BY object_id)
+SELECT object_id, value,
+       CAST(row_number() OVER (ORDER BY value DESC, object_id) AS INTEGER) AS rank_by_value,
+       CAST(row_number() OVER (ORDER BY object_id) AS INTEGER) AS rank_by_name
+FROM maxima
+"""
+
+FILTER_OBJECTS = ACCEPTED_LAKE_RECORDS + """
+, busiest AS (
+    SELECT object_id FROM accepted GROUP BY object_id ORDER BY count(*) DESC, object_id LIMIT 1
+)
+SELECT * FROM latest
+WHERE object_id IN (SELECT object_id FROM busiest) OR object_id = '(2025 ZZ99)'
+"""
+
+DIAMETER_HISTOGRAM = ACCEPTED_LAKE_RECORDS + """
+, binned AS (
+    SELECT threat_level, object_id, ts_text, CAST(floor(4 * log10(diameter_m)) AS INTEGER) AS bin
+    FROM accepted
+    WHERE diameter_m IS NOT NULL AND diameter_m > 0 AND NOT isnan(diameter_m) AND NOT isinf(diameter_m)
+)
+SELECT threat_level, bin, pow(10, bin / 4.0) AS lower_m, pow(10, (bin + 1) / 4.0) AS upper_m,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT {'o': object_id, 't': ts_text}) AS BIGINT) AS observations
+FROM binned
+GROUP BY threat_level, bin
+"""
+
+DASHBOARD_SNAPSHOT = ACCEPTED_LAKE_RECORDS + """
+, level_counts AS (
+    SELECT l.threat_level, count(a.path) AS n
+    FROM levels l LEFT JOIN accepted a ON a.threat_level = l.threat_level
+    GROUP BY l.threat_level
+),
+top AS (
+    SELECT object_id, threat_level, impact_probability,
+           row_number() OVER (ORDER BY impact_probability DESC, object_id, threat_level) AS rank
+    FROM latest
+)
+SELECT 'objects_detected' AS panel, 'total' AS series, CAST(NULL AS INTEGER) AS rank,
+       CAST((SELECT count(*) FROM accepted) AS DOUBLE) AS value
+UNION ALL
+SELECT 'threat_distribution', threat_level, NULL, n / nullif((SELECT count(*) FROM accepted), 0)
+FROM level_counts
+UNION ALL
+SELECT 'top_risk', object_id || ' ' || threat_level, CAST(rank AS INTEGER), impact_probability
+FROM top WHERE rank <= 50
+UNION ALL
+SELECT 'min_distance', object_id, NULL, max(min_distance_au) FROM latest GROUP BY object_id
+UNION ALL
+SELECT 'mass', object_id, NULL, max(mass_kg) FROM latest GROUP BY object_id
+UNION ALL
+SELECT 'density', object_id, NULL, max(density_kg_m3) FROM latest GROUP BY object_id
+"""
+
 STATEMENTS = {
+    "threat_classification": THREAT_CLASSIFICATION,
+    "flatten_struct": FLATTEN_STRUCT,
+    "series_label": SERIES_LABEL,
+    "sort_report": SORT_REPORT,
+    "filter_objects": FILTER_OBJECTS,
+    "diameter_histogram": DIAMETER_HISTOGRAM,
+    "dashboard_snapshot": DASHBOARD_SNAPSHOT,
     "total_count": TOTAL_COUNT,
     "threat_counts": THREAT_COUNTS,
     "threat_distribution": THREAT_DISTRIBUTION,

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from asterion.plans import history_sql, lake_sql, observations_sql
+    from asterion.plans import history_sql, ingest_sql, lake_sql, observations_sql
     out: dict[str, str] = {}
-    for module in (lake_sql, observations_sql, history_sql):
+    for module in (lake_sql, observations_sql, ingest_sql, history_sql):
         out.update(module.STATEMENTS)
     return out

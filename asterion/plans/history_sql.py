@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from asterion.plans.lake_sql import ACCEPTED_LAKE_RECORDS
+
+# Timestamps are returned as UTC wall-clock TIMESTAMP values.
+
 FLEET_DETECTED_TOTAL = """
 WITH valid AS (
     SELECT metric, labels['instance'] AS instance, step_ts, value
@@ -21,6 +25,52 @@ WHERE rn = 1
 GROUP BY metric
 """
 
+THREAT_HISTORY = ACCEPTED_LAKE_RECORDS + """
+SELECT date_trunc('day', event_time AT TIME ZONE 'UTC') AS window_start, threat_level,
+       CAST(count(*) AS BIGINT) AS rows
+FROM accepted
+WHERE event_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+OBJECTS_DETECTED_OVER_TIME = ACCEPTED_LAKE_RECORDS + """
+SELECT TIMESTAMP '2025-03-15 12:00:00' AS step_ts,
+       CAST(count(*) FILTER (WHERE event_time <= TIMESTAMPTZ '2025-03-15 12:00:00+00:00') AS BIGINT) AS total
+FROM accepted
+"""
+
+RUNNING_COUNTS = ACCEPTED_LAKE_RECORDS + """
+, grid AS (
+    SELECT unnest(generate_series(TIMESTAMP '2025-03-01 00:00:00', TIMESTAMP '2025-03-31 00:00:00',
+                                  INTERVAL 15 SECOND)) AS step_ts
+),
+metrics(metric, level) AS (VALUES ('asteroid_total', NULL), ('asteroid_threat_high_total', 'ALTO'),
+                                  ('asteroid_threat_medium_total', 'MEDIO'), ('asteroid_threat_low_total', 'BAJO')),
+timed AS (SELECT event_time AT TIME ZONE 'UTC' AS t, threat_level FROM accepted WHERE event_time IS NOT NULL),
+per_step AS (
+    SELECT m.metric, greatest(TIMESTAMP '2025-03-01 00:00:00',
+                              TIMESTAMP '2025-03-01 00:00:00'
+                              + INTERVAL 15 SECOND * CAST(ceil(epoch(t - TIMESTAMP '2025-03-01 00:00:00') / 15) AS BIGINT))
+             AS step_ts,
+           count(*) AS n
+    FROM timed JOIN metrics m ON m.level IS NULL OR m.level = timed.threat_level
+    GROUP BY 1, 2
+)
+SELECT g.step_ts, m.metric,
+       CAST(coalesce(sum(p.n) OVER (PARTITION BY m.metric ORDER BY g.step_ts
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS value
+FROM grid g CROSS JOIN metrics m
+LEFT JOIN per_step p ON p.metric = m.metric AND p.step_ts = g.step_ts
+"""
+
+FILTER_TIME_RANGE = "SELECT * FROM (" + RUNNING_COUNTS + """) WHERE step_ts BETWEEN TIMESTAMP '2025-03-15 11:00:00'
+                                                         AND TIMESTAMP '2025-03-15 12:00:00'
+"""
+
 STATEMENTS = {
     "fleet_detected_total": FLEET_DETECTED_TOTAL,
+    "threat_history": THREAT_HISTORY,
+    "objects_detected_over_time": OBJECTS_DETECTED_OVER_TIME,
+    "running_counts": RUNNING_COUNTS,
+    "filter_time_range": FILTER_TIME_RANGE,
 }

@@ -67,8 +67,71 @@ FILTER_TIME_RANGE = "SELECT * FROM (" + RUNNING_COUNTS + """) WHERE step_ts BETW
                                                          AND TIMESTAMP '2025-03-15 12:00:00'
 """
 
+# Every series' last values at each daily step from its first record on.
+SERIES_HISTORY_ROWS = ACCEPTED_LAKE_RECORDS + """
+, grid AS (
+    SELECT unnest(generate_series(TIMESTAMP '2025-03-01 00:00:00', TIMESTAMP '2025-03-31 00:00:00',
+                                  INTERVAL 1 DAY)) AS step_ts
+),
+timed AS (
+    SELECT object_id, threat_level, event_time AT TIME ZONE 'UTC' AS t, path, line_no,
+           coalesce(CASE WHEN isnan(mass_kg) THEN 0.0 ELSE mass_kg END, 0.0) AS mass_kg,
+           coalesce(CASE WHEN isnan(density_kg_m3) THEN 0.0 ELSE density_kg_m3 END, 0.0) AS density_kg_m3,
+           coalesce(CASE WHEN isnan(min_distance_au) THEN 0.0 ELSE min_distance_au END, 0.0) AS min_distance_au,
+           coalesce(CASE WHEN isnan(impact_probability) THEN 0.0 ELSE impact_probability END, 0.0)
+               AS impact_probability,
+           coalesce(CASE WHEN isnan(orbital_period_days) THEN 0.0 ELSE orbital_period_days END, 0.0)
+               AS orbital_period_days
+    FROM accepted
+    WHERE event_time IS NOT NULL
+),
+ranked AS (
+    SELECT g.step_ts, r.*,
+           row_number() OVER (PARTITION BY g.step_ts, r.object_id, r.threat_level
+                              ORDER BY r.t DESC, r.path DESC, r.line_no DESC) AS rn
+    FROM grid g JOIN timed r ON r.t <= g.step_ts
+),
+series_history AS (
+    SELECT step_ts, object_id, threat_level, mass_kg, density_kg_m3, min_distance_au, impact_probability,
+           orbital_period_days
+    FROM ranked WHERE rn = 1
+)
+"""
+
+SERIES_HISTORY = SERIES_HISTORY_ROWS + """
+SELECT * FROM series_history
+"""
+
+MIN_DISTANCE_PANEL = SERIES_HISTORY_ROWS + """
+SELECT step_ts, object_id, max(min_distance_au) AS value FROM series_history GROUP BY 1, 2
+"""
+
+MASS_DENSITY_PANEL = SERIES_HISTORY_ROWS + """
+, maxima AS (
+    SELECT step_ts, object_id, 'mass' AS measure, object_id || ' – Masa' AS label, max(mass_kg) AS value
+    FROM series_history GROUP BY 1, 2
+    UNION ALL
+    SELECT step_ts, object_id, 'density', object_id || ' – Densidad', max(density_kg_m3)
+    FROM series_history GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY step_ts, measure ORDER BY value DESC, object_id) AS INTEGER) AS rank
+FROM maxima
+"""
+
+TOP_RISK_OVER_TIME = SERIES_HISTORY_ROWS + """
+SELECT step_ts, rank, object_id, threat_level, impact_probability FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY step_ts
+                                      ORDER BY impact_probability DESC, object_id, threat_level) AS INTEGER) AS rank
+    FROM series_history)
+WHERE rank <= 50
+"""
+
 STATEMENTS = {
     "fleet_detected_total": FLEET_DETECTED_TOTAL,
+    "series_history": SERIES_HISTORY,
+    "min_distance_panel": MIN_DISTANCE_PANEL,
+    "mass_density_panel": MASS_DENSITY_PANEL,
+    "top_risk_over_time": TOP_RISK_OVER_TIME,
     "threat_history": THREAT_HISTORY,
     "objects_detected_over_time": OBJECTS_DETECTED_OVER_TIME,
     "running_counts": RUNNING_COUNTS,

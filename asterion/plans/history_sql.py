@@ -126,8 +126,41 @@ SELECT step_ts, rank, object_id, threat_level, impact_probability FROM (
 WHERE rank <= 50
 """
 
+LAST_NOT_NULL = """
+SELECT metric, labels['instance'] AS instance, labels['job'] AS job, labels['object_id'] AS object_id,
+       labels['threat_level'] AS threat_level, labels['json_raw'] AS json_raw,
+       step_ts AT TIME ZONE 'UTC' AS step_ts, value
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY metric, labels ORDER BY step_ts DESC, value DESC) AS rn
+    FROM scrape_samples
+    WHERE value IS NOT NULL AND NOT isnan(value)
+)
+WHERE rn = 1
+"""
+
+TOP_RISK_PER_STEP = """
+WITH per_series AS (
+    SELECT step_ts, labels, max(value) AS value
+    FROM scrape_samples
+    WHERE metric = 'asteroid_impact_probability' AND value IS NOT NULL AND NOT isnan(value)
+    GROUP BY step_ts, labels
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY step_ts
+                                 ORDER BY value DESC, labels['object_id'], labels['threat_level'],
+                                          labels['instance'], labels['job']) AS rank
+    FROM per_series
+)
+SELECT step_ts AT TIME ZONE 'UTC' AS step_ts, CAST(rank AS INTEGER) AS rank, labels['instance'] AS instance,
+       labels['object_id'] AS object_id, labels['threat_level'] AS threat_level, value
+FROM ranked
+WHERE rank <= 50
+"""
+
 STATEMENTS = {
     "fleet_detected_total": FLEET_DETECTED_TOTAL,
+    "last_not_null": LAST_NOT_NULL,
+    "top_risk_per_step": TOP_RISK_PER_STEP,
     "series_history": SERIES_HISTORY,
     "min_distance_panel": MIN_DISTANCE_PANEL,
     "mass_density_panel": MASS_DENSITY_PANEL,

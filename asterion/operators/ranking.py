@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from asterion.session import materialize
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` (a total order), with ``rank`` 1..k."""
@@ -34,6 +36,10 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank",
     each row's position inside its partition plus the number of rows in all
     earlier partitions gives its rank.  Only the per-partition counts (one
     row per partition) are combined in one place.
+
+    Range partitioning samples its input to pick boundaries, and a second
+    evaluation may pick others, so the numbered rows are written once under
+    the work root; the counts and the ranks are both read from that copy.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -42,6 +48,7 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank",
         "_part": F.spark_partition_id(),
         "_pos": F.monotonically_increasing_id(),
     }).withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33))
+    numbered = materialize(numbered, "rank")
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

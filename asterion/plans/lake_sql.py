@@ -315,7 +315,63 @@ UNION ALL
 SELECT 'density', object_id, NULL, max(density_kg_m3) FROM latest GROUP BY object_id
 """
 
+def _text(field: str) -> str:
+    """A stored field read as text: strings as they are, other values as their JSON text."""
+    return (f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN j ->> '$.{field}' "
+            f"WHEN json_type(j, '$.{field}') <> 'NULL' THEN CAST(j -> '$.{field}' AS VARCHAR) END")
+
+
+def _whole(field: str, sql_type: str) -> str:
+    """A stored JSON integer that fits ``sql_type``; null otherwise."""
+    return (f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN try_cast(j ->> '$.{field}' AS {sql_type}) END")
+
+
+def _record(fields: dict[str, str]) -> str:
+    return "struct_pack(" + ", ".join(f"{k} := {v}" for k, v in fields.items()) + ")"
+
+
+_DOUBLES_BEFORE = ["diameter_m", "brightness_mag", "image_noise_level"]
+_DOUBLES_AFTER = ["x_km", "y_km", "z_km", "min_distance_km", "min_distance_au"]
+_DOUBLES_PHYSICAL = ["volume_m3", "surface_area_m2", "mass_kg", "escape_velocity_m_s",
+                     "semi_major_axis_m", "eccentricity", "orbital_period_days", "inclination_degrees",
+                     "periapsis_m", "apoapsis_m", "orbital_period_years", "impact_probability"]
+
+# Every committed object line with the stored fields by name and the folder columns of its path.
+LAKE_OBJECT_ROWS = ACCEPTED_LAKE_RECORDS + f"""
+, lake_rows AS (
+    SELECT path, line_no,
+           {_text('timestamp')} AS timestamp, {_text('object_id')} AS object_id,
+           CASE WHEN json_type(j, '$.celestial_coords') = 'OBJECT' THEN
+                {_record({'ra_hours': _number('celestial_coords.ra_hours'),
+                          'dec_degrees': _number('celestial_coords.dec_degrees')})} END AS celestial_coords,
+           {', '.join(f"{_number(f)} AS {f}" for f in _DOUBLES_BEFORE)},
+           CASE WHEN json_type(j, '$.cartesian_coords_km') = 'OBJECT' THEN
+                {_record({k: _number(f'cartesian_coords_km.{k}') for k in 'xyz'})} END AS cartesian_coords_km,
+           {', '.join(f"{_number(f)} AS {f}" for f in _DOUBLES_AFTER)},
+           {_whole('density_kg_m3', 'INTEGER')} AS density_kg_m3,
+           {', '.join(f"{_number(f)} AS {f}" for f in _DOUBLES_PHYSICAL)},
+           {_text('threat_level')} AS threat_level,
+           {_whole('observation_id', 'BIGINT')} AS observation_id,
+           {_whole('replica', 'INTEGER')} AS replica,
+           regexp_extract(path, '(?:^|/)topic=([^/]*)', 1) AS topic,
+           try_cast(regexp_extract(path, '(?:^|/)partition=([^/]*)', 1) AS INTEGER) AS "partition",
+           try_cast(regexp_extract(path, '(?:^|/)date=([^/]*)', 1) AS DATE) AS date
+    FROM lake_objects
+)
+"""
+
+READ_LAKE = LAKE_OBJECT_ROWS + """
+SELECT * FROM lake_rows
+"""
+
+READ_LAKE_DATES = LAKE_OBJECT_ROWS + """
+SELECT * FROM lake_rows WHERE date BETWEEN DATE '2025-03-10' AND DATE '2025-03-12'
+"""
+
 STATEMENTS = {
+    "read_lake": READ_LAKE,
+    "read_lake_dates": READ_LAKE_DATES,
     "threat_classification": THREAT_CLASSIFICATION,
     "flatten_struct": FLATTEN_STRUCT,
     "series_label": SERIES_LABEL,

@@ -369,7 +369,32 @@ READ_LAKE_DATES = LAKE_OBJECT_ROWS + """
 SELECT * FROM lake_rows WHERE date BETWEEN DATE '2025-03-10' AND DATE '2025-03-12'
 """
 
+# The busiest designation's sky positions in degrees, with times as UTC wall-clock values.
+SKY_TRACK_ROWS = ACCEPTED_LAKE_RECORDS + """
+, busiest AS (
+    SELECT object_id FROM accepted GROUP BY object_id ORDER BY count(*) DESC, object_id LIMIT 1
+),
+track AS (
+    SELECT path, line_no, object_id, event_time AT TIME ZONE 'UTC' AS event_time,
+           ra_hours * 15.0 AS ra_deg, dec_degrees AS dec_deg
+    FROM accepted
+    WHERE object_id IN (SELECT object_id FROM busiest)
+)
+"""
+
+SKY_TRACK = SKY_TRACK_ROWS + """
+SELECT * FROM track
+"""
+
+SKY_POSITION_PANEL = SKY_TRACK_ROWS + """
+SELECT path, line_no, object_id || ' RA' AS series, event_time, ra_deg AS value FROM track
+UNION ALL
+SELECT path, line_no, object_id || ' DEC' AS series, event_time, dec_deg AS value FROM track
+"""
+
 STATEMENTS = {
+    "sky_track": SKY_TRACK,
+    "sky_position_panel": SKY_POSITION_PANEL,
     "read_lake": READ_LAKE,
     "read_lake_dates": READ_LAKE_DATES,
     "threat_classification": THREAT_CLASSIFICATION,

@@ -1,6 +1,7 @@
 """Event-time history, scraped gauges and global ranking against brute-force versions."""
 
 import bisect
+import os
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -120,3 +121,16 @@ def test_threat_history_sums_to_timed_records(spark, odd_dir):
     assert lake_plans.threat_history(spark, odd_dir).agg(F.sum("rows")).first()[0] == timed
 
 
+
+
+def test_ranks_of_the_large_lake_follow_the_sort(spark, data_root):
+    # Range boundaries come from a sample of the input; on a large parsed lake two
+    # evaluations sample differently, which must not shift any rank.
+    tables = os.path.join(data_root, "sf0.1")
+    if not os.path.isdir(tables):
+        pytest.skip("no sf0.1 tables")
+    rows = lake_plans.sort_report(spark, tables).collect()
+    by_value = sorted(rows, key=lambda r: (-r["value"], r["object_id"]))
+    assert [r["rank_by_value"] for r in by_value] == list(range(1, len(rows) + 1))
+    by_name = sorted(rows, key=lambda r: r["object_id"].encode())
+    assert [r["rank_by_name"] for r in by_name] == list(range(1, len(rows) + 1))

@@ -1,7 +1,7 @@
 """Uses the monitoring data supports beyond the dashboard.
 
 * A threat-level model learnt from stored records (Spark ML decision tree).
-* A follow-up priority ranking of objects.
+* A follow-up priority ranking of objects, and the top of it with last sky positions.
 * Predicted returns of objects whose orbits cross Earth's band.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterion.functions import physics
-from asterion.operators.ranking import global_rank
+from asterion.operators.ranking import global_rank, top_k
 from asterion.schemas import THREAT_LEVELS
 
 _LEVEL_INDEX = {lvl: float(i) for i, lvl in enumerate(THREAT_LEVELS)}
@@ -75,13 +75,8 @@ def usable_for_model(records: DataFrame) -> DataFrame:
                           & ~F.isnan("diameter_m") & ~F.isnan("orbital_period_days"))
 
 
-def observation_priority(records: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Objects ranked for follow-up telescope time.
-
-    Order: the highest last impact probability across the object's series
-    first; among equals, the object observed least (its orbit is the least
-    constrained), then the largest, then the closest, then by name.
-    """
+def _priority_inputs(records: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """One row per object with the quantities of the follow-up order, and that order."""
     per_object = records.groupBy("object_id").agg(
         F.count_distinct(F.coalesce(F.col("observation_id").cast("string"), F.col("timestamp"))).alias("observations"),
         F.max("event_time").alias("last_seen"),
@@ -92,9 +87,45 @@ def observation_priority(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     order = [F.col("max_probability").desc(), F.col("observations").asc(),
              F.col("max_diameter_m").desc_nulls_last(), F.col("min_distance_au").asc_nulls_last(),
              F.col("object_id").asc()]
-    return global_rank(joined, order, "priority_rank").select(
-        "priority_rank", "object_id", "max_probability", "observations", "max_diameter_m",
-        "min_distance_au", "last_seen")
+    return joined, order
+
+
+PRIORITY_COLUMNS = ["priority_rank", "object_id", "max_probability", "observations", "max_diameter_m",
+                    "min_distance_au", "last_seen"]
+
+
+def observation_priority(records: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Objects ranked for follow-up telescope time.
+
+    Order: the highest last impact probability across the object's series
+    first; among equals, the object observed least (its orbit is the least
+    constrained), then the largest, then the closest, then by name.
+    """
+    joined, order = _priority_inputs(records, snapshot)
+    return global_rank(joined, order, "priority_rank").select(*PRIORITY_COLUMNS)
+
+
+def follow_up_list(records: DataFrame, snapshot: DataFrame, k: int = 25) -> DataFrame:
+    """The first ``k`` objects of the follow-up order with where to point the telescope.
+
+    Each listed object carries its last known sky position: right ascension
+    and declination in degrees of its latest record with coordinates (ties
+    on time broken by path and line), and that record's time.  The top-k
+    keeps k rows per task before the merge; only the records of the k
+    chosen objects (a broadcast semi-join on k ids) are reduced to positions.
+    """
+    joined, order = _priority_inputs(records, snapshot)
+    top = top_k(joined, k, order, "priority_rank").select(*PRIORITY_COLUMNS)
+    chosen = records.join(F.broadcast(top.select("object_id")), "object_id", "left_semi")
+    ra, dec = F.col("celestial_coords.ra_hours"), F.col("celestial_coords.dec_degrees")
+    placed = chosen.filter(F.col("event_time").isNotNull() & ra.isNotNull() & dec.isNotNull()
+                           & ~F.isnan(ra) & ~F.isnan(dec))
+    last = placed.groupBy("object_id").agg(F.max_by(
+        F.struct(F.col("event_time").alias("position_time"), (ra * F.lit(15.0)).alias("ra_deg"),
+                 dec.alias("dec_deg")),
+        F.struct("event_time", "path", "line_no")).alias("p"))
+    return top.join(F.broadcast(last), "object_id", "left").select(
+        *PRIORITY_COLUMNS, "p.position_time", "p.ra_deg", "p.dec_deg")
 
 
 def likely_returns(records: DataFrame, horizon_days: float = 3652.5) -> DataFrame:

@@ -331,6 +331,12 @@ def observation_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.observation_priority(recs, reductions.latest_series(recs))
 
 
+def follow_up_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 objects first in line for follow-up, with their last sky position."""
+    recs = records(spark, tables_dir)
+    return insights.follow_up_list(recs, reductions.latest_series(recs), 25)
+
+
 def likely_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earth-crossing objects and the time of their next return."""
     return insights.likely_returns(records(spark, tables_dir))

@@ -209,3 +209,33 @@ def test_priority_and_returns(spark, small_dir):
     for r in plans.likely_returns(spark, small_dir).collect():
         assert r["next_return"] > r["last_seen"]
         assert 0.7562 * 0.99 < r["last_distance_au"] < 1.4529 * 1.01
+
+
+def test_follow_up_list_is_the_top_of_the_priority_with_last_positions(spark, odd_dir):
+    listed = plans.follow_up_list(spark, odd_dir).collect()
+    ranked = plans.observation_priority(spark, odd_dir).filter(F.col("priority_rank") <= 25).collect()
+    head = ["priority_rank", "object_id", "max_probability", "observations", "last_seen"]
+    assert sorted(tuple(r[c] for c in head) for r in listed) == sorted(tuple(r[c] for c in head) for r in ranked)
+    wanted = {r["object_id"] for r in listed}
+    last = {}
+    for path, n, line in _brute_force(odd_dir):
+        if lake_reason(line) is not None:
+            continue
+        rec = parse_json_object(line)
+        coords = rec.get("celestial_coords")
+        t = parse_time(rec.get("timestamp"))
+        if rec["object_id"] not in wanted or t is None or not isinstance(coords, dict):
+            continue
+        ra, dec = coords.get("ra_hours"), coords.get("dec_degrees")
+        if not all(isinstance(v, (int, float)) and not isinstance(v, bool) and v == v for v in (ra, dec)):
+            continue
+        key = (t, path, n)
+        if rec["object_id"] not in last or key > last[rec["object_id"]][0]:
+            last[rec["object_id"]] = (key, ra * 15.0, float(dec))
+    for r in listed:
+        if r["object_id"] not in last:
+            assert r["ra_deg"] is None and r["dec_deg"] is None
+            continue
+        (t, _, _), ra_deg, dec_deg = last[r["object_id"]]
+        assert r["position_time"].replace(tzinfo=None) == t.replace(tzinfo=None)
+        assert r["ra_deg"] == pytest.approx(ra_deg, rel=1e-12) and r["dec_deg"] == dec_deg

@@ -40,7 +40,8 @@ def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def busiest_object(recs: DataFrame) -> DataFrame:
     """The object id with the most records (ties: smallest id), as a one-row table."""
-    counts = recs.groupBy("object_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = recs.filter(F.col("object_id").isNotNull()).groupBy("object_id").agg(
+        F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("object_id").asc()).limit(1).select("object_id")
 
 

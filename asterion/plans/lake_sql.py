@@ -337,6 +337,10 @@ _DOUBLES_PHYSICAL = ["volume_m3", "surface_area_m2", "mass_kg", "escape_velocity
                      "semi_major_axis_m", "eccentricity", "orbital_period_days", "inclination_degrees",
                      "periapsis_m", "apoapsis_m", "orbital_period_years", "impact_probability"]
 
+# The 26 enriched fields in published order.
+_ENRICHED_FIELDS = (["timestamp", "object_id", "celestial_coords"] + _DOUBLES_BEFORE + ["cartesian_coords_km"]
+                    + _DOUBLES_AFTER + ["density_kg_m3"] + _DOUBLES_PHYSICAL + ["threat_level"])
+
 # Every committed object line with the stored fields by name and the folder columns of its path.
 LAKE_OBJECT_ROWS = ACCEPTED_LAKE_RECORDS + f"""
 , lake_rows AS (
@@ -392,7 +396,20 @@ UNION ALL
 SELECT path, line_no, object_id || ' DEC' AS series, event_time, dec_deg AS value FROM track
 """
 
+# Distinct stored records of the designation with the most committed object lines.
+OBJECT_DETAILS = LAKE_OBJECT_ROWS + f"""
+, busiest AS (
+    SELECT object_id FROM lake_objects WHERE object_id IS NOT NULL
+    GROUP BY object_id ORDER BY count(*) DESC, object_id LIMIT 1
+)
+SELECT {', '.join(_ENRICHED_FIELDS)}
+FROM (SELECT DISTINCT {', '.join('r.' + c for c in _ENRICHED_FIELDS + ['observation_id', 'replica'])}
+      FROM lake_rows r JOIN accepted a ON a.path = r.path AND a.line_no = r.line_no
+      WHERE a.object_id IN (SELECT object_id FROM busiest))
+"""
+
 STATEMENTS = {
+    "object_details": OBJECT_DETAILS,
     "sky_track": SKY_TRACK,
     "sky_position_panel": SKY_POSITION_PANEL,
     "read_lake": READ_LAKE,

@@ -239,3 +239,13 @@ def test_follow_up_list_is_the_top_of_the_priority_with_last_positions(spark, od
         (t, _, _), ra_deg, dec_deg = last[r["object_id"]]
         assert r["position_time"].replace(tzinfo=None) == t.replace(tzinfo=None)
         assert r["ra_deg"] == pytest.approx(ra_deg, rel=1e-12) and r["dec_deg"] == dec_deg
+
+
+def test_busiest_object_ignores_lines_without_designation(spark):
+    rows = [(DATA, 1, _record("A", "ALTO", 0.1, 1, 1)),
+            (DATA, 2, _record("B", "BAJO", 0.2, 2, 2)),
+            (DATA, 3, _record("B", "BAJO", 0.2, 2, 3))]
+    rows += [(DATA, 4 + i, json.dumps({"timestamp": "2025-03-01T00:10:00", "mass_kg": i})) for i in range(5)]
+    rows += [("lake/_spark_metadata/0", 1, json.dumps({"path": f"file:///{DATA}", "action": "add"}))]
+    objs = lake.object_lines(spark.createDataFrame(rows, LINES))
+    assert [r["object_id"] for r in plans.busiest_object(objs).collect()] == ["B"]

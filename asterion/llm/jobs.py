@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from asterion.llm import mixing, quality_rules as rules
+from asterion.llm import bpe, fingerprints, mixing
+from asterion.llm import quality_rules as rules
 from asterion.session import table_path
 from asterion.sources.tables import read_table
 
@@ -23,3 +23,13 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix by source weights takes of every document."""
     return mixing.taken_words(_documents(spark, tables_dir))
+
+
+def encode_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's BPE ids and the text that they decode to, as digests."""
+    return bpe.digests(_documents(spark, tables_dir), bpe.read_vocabulary())
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(_documents(spark, tables_dir))

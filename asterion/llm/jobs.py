@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.llm import bpe, fingerprints, mixing
+from asterion.llm import bpe, fingerprints, mixing, similar
 from asterion.llm import quality_rules as rules
 from asterion.session import table_path
 from asterion.sources.tables import read_table
@@ -33,3 +33,8 @@ def encode_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with that of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(_documents(spark, tables_dir))
+
+
+def join_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return similar.groups(_documents(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from asterion.llm import bpe, fingerprints, mixing, similar
+from asterion.llm import bpe, fingerprints, mixing, repeated_lines, similar
 from asterion.llm import quality_rules as rules
 from asterion.session import table_path
 from asterion.sources.tables import read_table
@@ -38,3 +38,8 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies."""
     return similar.groups(_documents(spark, tables_dir))
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that stand earlier in the corpus."""
+    return repeated_lines.without_repeats(_documents(spark, tables_dir)).select("doc_id", "text")

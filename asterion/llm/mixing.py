@@ -121,9 +121,13 @@ def taken_words(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each document's row as often as the mix takes it, with its own columns only."""
+    """The mixed corpus: each document's row as often as the mix takes it, with its own columns only.
+
+    Documents without words add nothing to it and are left out.
+    """
     sources = plan(sizes(docs)).withColumnRenamed("source", "of")
     packed = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"))
+    packed = packed.filter(F.col("doc.text").rlike(r"[^ \t\n\x0B\f\r]"))
     joined = packed.join(sources, F.col("doc.source").eqNullSafe(F.col("of")))
     repeated = joined.select("doc", F.explode(F.array_repeat(F.lit(0), times(draw(F.col("doc.doc_id"))))).alias("copy"))
     return repeated.select("doc.*")

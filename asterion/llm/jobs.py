@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from asterion.llm import bpe, fingerprints, mixing, repeated_lines, similar
+from asterion.llm import bpe, fingerprints, language, mixing, quality_model, repeated_lines, similar
 from asterion.llm import quality_rules as rules
 from asterion.session import table_path
 from asterion.sources.tables import read_table
@@ -43,3 +44,24 @@ def join_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that stand earlier in the corpus."""
     return repeated_lines.without_repeats(_documents(spark, tables_dir)).select("doc_id", "text")
+
+
+def _remainder(divisor: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, by a divisor."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, from labels of two thirds of the ids; the others are held out."""
+    described = quality_model.described(_documents(spark, tables_dir))
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).filter(_remainder(3) != 1)
+    scored = quality_model.score(described, quality_model.learn(described, labels))
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the ids; the others are held out."""
+    docs = _documents(spark, tables_dir)
+    network = language.learn(docs.filter(_remainder(4) != 2))
+    return language.predict(docs, network).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")

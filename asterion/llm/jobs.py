@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterion.llm import bpe, fingerprints, language, mixing, quality_model, repeated_lines, similar
+from asterion.llm import (
+    bpe, fingerprints, language, licences, likelihood, mixing, quality_model, repeated_lines, similar,
+)
 from asterion.llm import quality_rules as rules
 from asterion.session import table_path
 from asterion.sources.tables import read_table
@@ -65,3 +67,15 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     network = language.learn(docs.filter(_remainder(4) != 2))
     return language.predict(docs, network).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a network trained on all of them."""
+    docs = _documents(spark, tables_dir)
+    vocabulary = likelihood.Vocabulary(likelihood.frequent_words(docs))
+    return likelihood.score(docs, vocabulary, likelihood.learn(docs, vocabulary))
+
+
+def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licences.scan(_documents(spark, tables_dir))

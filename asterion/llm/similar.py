@@ -7,8 +7,8 @@ instead, and must share as many more of them with another before the two are com
 n more shingles in the prefix, similar documents share at least n more.
 
 Equal sets are handled once. In groups of near copies every member is first compared with
-one leader of the group, a few times with different leaders, and only what is still apart
-after that is compared pair by pair. So a group costs rows in proportion to its size, and
+one leader of the group, large groups go on with further leaders for a few turns, and only
+what is still apart after that is compared pair by pair. So a group costs rows in proportion to its size, and
 no link between different texts is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case. Defined
@@ -35,7 +35,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Shingles are counted in this many cells; four bytes each, whatever the corpus.
 CELLS = 1 << 20
-LEADER_ROUNDS = 3
+#: Where this many sets meet, leaders are drawn for further turns, and so many for each set.
+CROWD = 64
+TURNS = 3
+LEADERS = 8
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -100,72 +103,81 @@ def _gathered(sets: Iterator[np.ndarray], at_least: int = 1 << 20) -> Iterator[n
         yield np.concatenate(held)
 
 
-def prefix(shingles: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """The shingles to meet others by, how many of them must be shared, and the place of the last in the order."""
+def prefix(shingles: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles to meet others by, in order, and how many of them must be shared.
+
+    If frequent shingles are among those that would do, more are taken, and as many more must
+    be shared: one for every fifty that the document has, and one at least.
+    """
     size = len(shingles)
     least_common = -(-PERCENT * size // 100)
     rank = ranks[_cell(shingles)]
-    place = (rank.astype(np.uint64) << np.uint64(57)) | (shingles >> np.uint64(7))
-    order = np.lexsort((shingles, place)) if rank.any() else np.arange(size)
+    order = np.lexsort((shingles, rank)) if rank.any() else np.arange(size)
     length = size - least_common + 1
-    frequent = int(np.count_nonzero(rank[order[:length]]))
-    more = min(frequent, least_common - 1)
-    chosen = order[: length + more]
-    return shingles[chosen], 1 + more, int(place[chosen[-1]])
+    more = min(1 + size // 50, least_common - 1) if rank[order[:length]].any() else 0
+    return shingles[order[: length + more]], 1 + more
 
 
 def _meeting_points(docs: DataFrame, ranks) -> DataFrame:
-    """The prefix shingles that at least two different sets have, each with those sets."""
+    """The prefix shingles that at least two different sets have, each with those sets.
+
+    `after` is how many of the set's shingles come later in the order.
+    """
 
     def emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, owners = [], []
+            tokens, owners, after = [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 if len(shingles):
                     tokens.append(prefix(shingles, ranks.value)[0].astype(np.int64))
                     owners.append(np.full(len(tokens[-1]), _set_id(shingles), np.int64))
+                    after.append(len(shingles) - 1 - np.arange(len(tokens[-1]), dtype=np.int32))
             if tokens:
-                yield pa.record_batch([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(owners))], ["token", "set_id"])
+                yield pa.record_batch([pa.array(np.concatenate(column)) for column in (tokens, owners, after)],
+                                      ["token", "set_id", "after"])
 
-    rows = docs.select("text").mapInArrow(emitted, "token bigint, set_id bigint")
+    rows = docs.select("text").mapInArrow(emitted, "token bigint, set_id bigint, after int")
     same = Window.partitionBy("token")
     met = rows.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
-    return met.filter("low < high").select("token", "set_id").distinct()
+    return met.filter("low < high").select("token", "set_id", "after").distinct()
 
 
-def _sets(docs: DataFrame, ranks) -> DataFrame:
-    """Per set its size, what `prefix` says of it, and its shingles as bytes."""
+def _about(docs: DataFrame, ranks) -> DataFrame:
+    """Per set its size, what `prefix` says of it, and its text; `docs` holds one document of each set."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for set_id, shingles in zip(batch.column("set_id"), shingle_sets(batch.column("text")), strict=True):
-                chosen, needed, last = prefix(shingles, ranks.value)
-                rows.append((set_id.as_py(), len(shingles), needed, len(shingles) - len(chosen), last, shingles.tobytes()))
-            yield pa.RecordBatch.from_pydict(dict(zip(
-                ("set_id", "size", "needed", "rest", "last", "shingles"), zip(*rows, strict=True), strict=True))
-                if rows else {name: [] for name in ("set_id", "size", "needed", "rest", "last", "shingles")},
-                pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("needed", pa.int64()), ("rest", pa.int64()),
-                           ("last", pa.int64()), ("shingles", pa.binary())]))
+            rows, own = [], []
+            for set_id, shingles in zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
+                own.append(len(shingles) > 0 and _set_id(shingles) == set_id)  # not so for other rows with the same id
+                if own[-1]:
+                    _, needed = prefix(shingles, ranks.value)
+                    rows.append((len(shingles), needed))
+            kept = batch.filter(pa.array(own, pa.bool_()))
+            columns = np.array(rows, np.int64).reshape(-1, 2)
+            yield pa.record_batch([kept.column("set_id"), kept.column("text"), *(pa.array(column) for column in columns.T)],
+                                  ["set_id", "text", "size", "needed"])
 
     return docs.select("set_id", "text").mapInArrow(
-        described, "set_id bigint, size bigint, needed bigint, rest bigint, last bigint, shingles binary")
+        described, "set_id bigint, text string, size bigint, needed bigint")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs of sets (a, b) whose shingles are similar, compared exactly."""
+    """Those pairs of sets (a, b) whose shingles are similar, compared exactly.
+
+    Texts travel rather than shingles, which take twice the room.
+    """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+            for x, y in zip(shingle_sets(batch.column("one")), shingle_sets(batch.column("other")), strict=True):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
+    one = sets.select(F.col("set_id").alias("a"), F.col("text").alias("one"))
+    other = sets.select(F.col("set_id").alias("b"), F.col("text").alias("other"))
     return pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "one", "other") \
         .mapInArrow(compared, "a bigint, b bigint")
 
@@ -177,20 +189,54 @@ def _apart(members: DataFrame) -> DataFrame:
         .filter("low < high").drop("low", "high")
 
 
-def _similar_sizes(one: Column, other: Column) -> Column:
-    return (100 * F.least(one, other)) >= (PERCENT * F.greatest(one, other))
+def _can_be_similar(common: Column, sizes: Column) -> Column:
+    """Whether sets with so many shingles in all are similar if that many are common."""
+    return (100 + PERCENT) * common >= PERCENT * sizes
 
 
-def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """One pair for each set: with the leader of another group that it meets most often.
+def _in_time(one: str, other: str) -> Column:
+    """Whether a meeting point is one of the first that two sets have in common, if they are similar.
 
-    Leaders differ from turn to turn.
+    Up to the last of as many as they need, they can share no more than that and than the
+    points at which either meets anyone; after it, no more than the shorter rest.
     """
-    priority = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("priority"), "set_id", "component", "size")
+    so_far = F.least(f"{one}met", f"{other}met", f"{one}needed", f"{other}needed")
+    return _can_be_similar(so_far + F.least(f"{one}after", f"{other}after"), F.col(f"{one}size") + F.col(f"{other}size"))
+
+
+def _seen_together(one: str, other: str) -> list[Column]:
+    """What the meeting points of a pair tell of it: see `_possible`."""
+    return [F.count("*").alias("shared"), F.min(F.least(f"{one}after", f"{other}after")).alias("left"),
+            F.max(F.col(f"{one}size") + F.col(f"{other}size")).alias("sizes"),
+            F.min(F.least(f"{one}needed", f"{other}needed")).alias("needed")]
+
+
+def _possible() -> Column:
+    """Whether a pair shares as many prefix shingles as it needs, and can be similar with what is left after them."""
+    return (F.col("shared") >= F.col("needed")) & _can_be_similar(F.col("shared") + F.col("left"), F.col("sizes"))
+
+
+def _with_first_leaders(members: DataFrame) -> DataFrame:
+    """At most one pair for each set: with the leader that it meets most often.
+
+    A meeting point is led by the set for which it stands earliest in the order: that set has
+    the fewest shingles of its own, so in a group of near copies it is the least edited one.
+    """
+    priority = F.struct((F.col("size") - F.col("after")).alias("priority"), "set_id", "component", "size", "needed", "met", "after")
+    led = members.withColumn("leader", F.min(priority).over(Window.partitionBy("token")))
+    met = led.filter((F.col("leader.component") != F.col("component")) & _in_time("", "leader."))
+    often = met.groupBy(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).agg(*_seen_together("", "leader."))
+    return often.filter(_possible()).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+
+
+def _with_chance_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """At most `LEADERS` pairs for each set, with leaders of other groups that each turn draws anew for each meeting point."""
+    priority = F.struct(F.xxhash64(F.lit(turn), "token", "set_id").alias("priority"), "set_id", "component", "size", "needed", "met", "after")
     led = members.withColumn("leader", F.min(priority).over(Window.partitionBy("token")))
-    met = led.filter((F.col("leader.component") != F.col("component")) & _similar_sizes(F.col("leader.size"), F.col("size")))
-    often = met.groupBy(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).count()
-    return often.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    met = led.filter((F.col("leader.component") != F.col("component")) & _in_time("", "leader."))
+    pairs = met.select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")).distinct()
+    some = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64(F.lit(turn), "b")))
+    return pairs.withColumn("place", some).filter(F.col("place") <= LEADERS).select("a", "b")
 
 
 def _every_pair(members: DataFrame) -> DataFrame:
@@ -205,17 +251,27 @@ def _every_pair(members: DataFrame) -> DataFrame:
     b = rows.select("token", *(F.col(c).alias(f"b_{c}") for c in rows.columns if c != "token"))
     once = (F.col("b_component") == F.col("b_main")) | (F.col("a_set_id") < F.col("b_set_id"))
     met = a.join(b, (a["token"] == b["token"]) & (F.col("a_component") != F.col("b_component")) & once
-                 & _similar_sizes(F.col("a_size"), F.col("b_size")))
+                 & _in_time("a_", "b_"))
     first, second = F.least("a_set_id", "b_set_id"), F.greatest("a_set_id", "b_set_id")
-    sizes = F.col("a_size") + F.col("b_size")
-    # What lies beyond the prefix that ends first can add at most its length.
-    beyond = F.when(F.col("a_last") < F.col("b_last"), F.col("a_rest")).when(
-        F.col("a_last") > F.col("b_last"), F.col("b_rest")).otherwise(F.greatest("a_rest", "b_rest"))
-    shared = met.groupBy(first.alias("a"), second.alias("b")).agg(
-        F.count("*").alias("shared"), F.min(F.least("a_needed", "b_needed")).alias("needed"),
-        F.max(beyond).alias("beyond"), F.max(sizes).alias("sizes"))
-    return shared.filter((F.col("shared") >= F.col("needed"))
-                         & ((100 + PERCENT) * (F.col("shared") + F.col("beyond")) >= PERCENT * F.col("sizes"))).select("a", "b")
+    shared = met.groupBy(first.alias("a"), second.alias("b")).agg(*_seen_together("a_", "b_"))
+    return shared.filter(_possible()).select("a", "b")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (set_id, component) after joining those that the links connect."""
+    links = materialize(links, "links")
+    if links.isEmpty():
+        return labels
+    a, b = labels.toDF("a", "of_a"), labels.toDF("b", "of_b")
+    between = links.join(a, "a").join(b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    merged = components(between.filter("a != b")).toDF("component", "merged")
+    return materialize(labels.join(merged, "component", "left").select(
+        "set_id", F.coalesce("merged", "component").alias("component")), "labels")
+
+
+def _relabelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    sizes = labels.groupBy("component").agg(F.count("*").alias("group_size"))
+    return members.drop("component", "group_size").join(labels.join(sizes, "component"), "set_id")
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -227,24 +283,22 @@ def groups(docs: DataFrame) -> DataFrame:
     points = materialize(_meeting_points(docs, ranks), "meeting-points")
     holders = described.join(points.select("set_id").distinct(), "set_id", "left_semi") \
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(_sets(docs.join(holders, "doc_id").dropDuplicates(["set_id"]), ranks), "sets")
-    about = sets.drop("shingles")
-    members = points.join(about, "set_id")
+    sets = materialize(_about(docs.join(holders, "doc_id"), ranks), "sets")
+    about = sets.drop("text").distinct()
     labels = about.select("set_id", F.col("set_id").alias("component"))
-    for turn in range(LEADER_ROUNDS + 1):
-        group_sizes = labels.groupBy("component").agg(F.count("*").alias("group_size"))
-        apart = materialize(_apart(members.join(labels.join(group_sizes, "component"), "set_id")), "apart")
-        if apart.isEmpty():
+    in_order = Window.partitionBy("set_id").orderBy(F.desc("after"))
+    apart = points.join(about, "set_id").withColumns({
+        "met": F.row_number().over(in_order), "component": F.col("set_id"), "group_size": F.lit(1)})
+    labels = _merged(labels, _linked(_with_first_leaders(apart), sets))
+    in_crowd = F.count("*").over(Window.partitionBy("token")) >= CROWD
+    crowd = materialize(apart.withColumn("in_crowd", in_crowd).filter("in_crowd").drop("in_crowd"), "crowd")
+    for turn in range(TURNS):
+        still = _apart(_relabelled(crowd, labels))
+        pairs = materialize(_with_chance_leaders(still, turn), "leaders")
+        if pairs.isEmpty():
             break
-        pairs = _with_leaders(apart, turn) if turn < LEADER_ROUNDS else _every_pair(apart)
-        links = materialize(_linked(pairs, sets), "links")
-        if links.isEmpty():
-            continue
-        a, b = labels.toDF("a", "of_a"), labels.toDF("b", "of_b")
-        between = links.join(a, "a").join(b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        merged = components(between).toDF("component", "merged")
-        labels = materialize(labels.join(merged, "component", "left").select(
-            "set_id", F.coalesce("merged", "component").alias("component")), "labels")
+        labels = _merged(labels, _linked(pairs, sets))
+    labels = _merged(labels, _linked(_every_pair(_apart(_relabelled(apart, labels))), sets))
     known = described.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = known.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return known.join(smallest, "component", "left").select(

@@ -29,6 +29,16 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
 
 
+def is_one_value(text: Column) -> Column:
+    """Nothing follows the JSON object that ``text`` begins with; ``from_json`` ignores what does.
+
+    Only text that may have something after its object is read again, as the content of an array.
+    """
+    may_go_on = text.rlike(r"\}\s*[^\s,\}\]]|\}\s*,\s*[^\s\"]|[^\}\s]\s*\z")
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.when(may_go_on, F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
+
+
 def shape(text: Column) -> Column:
     """VARIANT of the JSON text with non-finite number tokens read as 0; null if not JSON."""
     # "$1" followed by the digit 0: keep the separator, write 0 for the token.

@@ -1,10 +1,9 @@
 """Threshold alerts: one row per record and enabled rule whose limit the record breaches.
 
-Rules live in a small configuration table.  When it is small (checked), each
-rule becomes one native comparison and a record's alerts are an array built
-in the same projection, so no join and no shuffle is needed, in batch or in
-a stream.  A rule table beyond the bound is joined instead, on the measure
-name, after turning each record into one row per measure the rules use.
+Each record becomes one row per numeric measure and is joined to the enabled rules on the
+measure's name.  There are only some twenty names, so each is split over ``SHARES`` join keys
+by a hash of the record, with the rules repeated for each; whether to broadcast the rules is
+left to Spark.  A rule on a field that is no number, or with an unknown comparison, never fires.
 """
 
 from __future__ import annotations
@@ -12,58 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_RULES = 256
-COMPARISONS = {"<": Column.__lt__, "<=": Column.__le__, ">": Column.__gt__, ">=": Column.__ge__}
-RULE_COLUMNS = ["rule_id", "rule_name", "measure", "comparison", "threshold", "severity", "enabled"]
+SHARES = 32
 
 
-def _fires(value: Column, comparison: Column | str, threshold: Column | float) -> Column:
-    """The comparison holds; absent, null or NaN values never fire."""
-    usable = value.isNotNull() & ~F.isnan(value)
-    if isinstance(comparison, str):
-        return usable & COMPARISONS[comparison](value, F.lit(threshold))
-    holds = (F.when(comparison == "<", value < threshold)
-             .when(comparison == "<=", value <= threshold)
-             .when(comparison == ">", value > threshold)
-             .when(comparison == ">=", value >= threshold)
-             .otherwise(F.lit(False)))
-    return usable & holds
+def _breached(value: Column, comparison: Column, threshold: Column) -> Column:
+    return (F.when(comparison == "<", value < threshold)
+            .when(comparison == "<=", value <= threshold)
+            .when(comparison == ">", value > threshold)
+            .when(comparison == ">=", value >= threshold)
+            .otherwise(F.lit(False)))
 
 
 def threshold_alerts(records: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
-    """Alerts as ``keys`` + rule_id, object_id, rule_name, severity, value."""
-    enabled = rules.filter(F.col("enabled")).select(*RULE_COLUMNS)
-    sample = enabled.limit(MAX_INLINE_RULES + 1).collect()
-    usable = [r for r in sample if r["measure"] in records.columns]
-    if len(sample) <= MAX_INLINE_RULES:
-        return _inline(records, usable, keys)
-    return _joined(records, enabled, keys)
-
-
-def _inline(records: DataFrame, rules: list, keys: list[str]) -> DataFrame:
-    alerts = []
-    for r in rules:
-        value = F.col(r["measure"]).cast("double")
-        alerts.append(F.when(_fires(value, r["comparison"], float(r["threshold"])), F.struct(
-            F.lit(int(r["rule_id"])).cast("bigint").alias("rule_id"),
-            F.lit(r["rule_name"]).alias("rule_name"),
-            F.lit(r["severity"]).alias("severity"),
-            value.alias("value"))))
-    if not alerts:
-        empty = "rule_id bigint, rule_name string, severity string, value double"
-        return records.sparkSession.createDataFrame([], ", ".join(
-            [f"{k} {records.schema[k].dataType.simpleString()}" for k in keys + ["object_id"]]) + ", " + empty)
-    fired = records.select(*keys, "object_id",
-                           F.explode(F.array_compact(F.array(*alerts))).alias("a"))
-    return fired.select(*keys, "a.rule_id", "object_id", "a.rule_name", "a.severity", "a.value")
-
-
-def _joined(records: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
-    measures = [c for c, t in records.dtypes if t in ("double", "int", "bigint", "float")
-                and c not in keys]
-    long = records.select(*keys, "object_id", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures
-    ])).alias("m")).select(*keys, "object_id", "m.measure", "m.value")
-    joined = long.join(rules, "measure")
-    fired = joined.filter(_fires(F.col("value"), F.col("comparison"), F.col("threshold")))
+    """Alerts as ``keys`` + rule_id, object_id, rule_name, severity, value; null and NaN values never fire."""
+    measures = [name for name, kind in records.dtypes
+                if kind in ("double", "float", "int", "bigint") and name not in keys]
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value"))
+                       for name in measures])
+    measured = records.select(*keys, "object_id", F.pmod(F.xxhash64(*keys), F.lit(SHARES)).cast("int").alias("share"),
+                              F.inline(values)).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    limits = rules.filter("enabled").select(
+        F.col("rule_id").cast("bigint").alias("rule_id"), "rule_name", "measure", "comparison",
+        F.col("threshold").cast("double").alias("threshold"), "severity",
+        F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    fired = measured.join(limits, ["measure", "share"]).filter(
+        _breached(F.col("value"), F.col("comparison"), F.col("threshold")))
     return fired.select(*keys, "rule_id", "object_id", "rule_name", "severity", "value")

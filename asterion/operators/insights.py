@@ -128,11 +128,10 @@ def follow_up_list(records: DataFrame, snapshot: DataFrame, k: int = 25) -> Data
         *PRIORITY_COLUMNS, "p.position_time", "p.ra_deg", "p.dec_deg")
 
 
-def likely_returns(records: DataFrame, horizon_days: float = 3652.5) -> DataFrame:
+def likely_returns(records: DataFrame) -> DataFrame:
     """Objects whose last real-distance orbit crosses Earth's band, and when they come back.
 
-    The next return is the last observation time plus one orbital period;
-    only returns within ``horizon_days`` of that observation are listed.
+    The next return is the last observation time plus one orbital period.
     """
     real = records.filter((F.col("min_distance_au") >= 0.1) & F.col("event_time").isNotNull()
                           & F.col("orbital_period_days").isNotNull() & ~F.isnan("orbital_period_days")
@@ -142,7 +141,6 @@ def likely_returns(records: DataFrame, horizon_days: float = 3652.5) -> DataFram
         "event_time", "orbital_period_days", "periapsis_m", "apoapsis_m", "min_distance_au",
         "impact_probability", "threat_level"), order).alias("r"))
     crossing = last.filter(physics.crosses_earth_orbit(F.col("r.periapsis_m"), F.col("r.apoapsis_m")) == 1)
-    crossing = crossing.filter(F.col("r.orbital_period_days") <= F.lit(horizon_days))
     period_us = (F.col("r.orbital_period_days") * F.lit(86_400_000_000.0)).cast("long")
     return crossing.select(
         "object_id", F.col("r.event_time").alias("last_seen"),

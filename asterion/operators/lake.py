@@ -103,7 +103,7 @@ def parse_records(data: DataFrame) -> DataFrame:
     """
     parsed = data.withColumn("_r", F.from_json(F.col("line"), _TYPED, _JSON_OPTIONS))
     # A clean parse proves an object; only lines with a parse problem get the exact check.
-    is_object = (F.when(F.col("_r").isNull(), F.lit(False))
+    is_object = (F.when(F.col("_r").isNull() | ~payloads.is_one_value(F.col("line")), F.lit(False))
                  .when(F.col("_r").getField("_corrupt_record").isNull(), F.lit(True))
                  .otherwise(F.coalesce(payloads.json_type(payloads.shape(F.col("line"))).startswith("OBJECT"),
                                         F.lit(False))))

@@ -64,7 +64,7 @@ def inspect_payloads(df: DataFrame, text: str) -> DataFrame:
     keep = [c for c in df.columns if c not in OBSERVATION_COLUMNS + ["event_time", "reason"]]
     parsed = df.select(*keep, F.col(text).alias("_text"),
                        F.from_json(F.col(text), _TYPED, _JSON_OPTIONS).alias("_p"))
-    fast = parsed.select(*keep, "_text", F.col("_p").isNotNull().alias("_parsed"),
+    fast = parsed.select(*keep, "_text", (F.col("_p").isNotNull() & payloads.is_one_value(F.col("_text"))).alias("_parsed"),
                          F.col("_p").getField("_corrupt_record").isNotNull().alias("_clash"),
                          *[_typed_value(n).alias(f"_f_{n}") for n in _FIELDS])
     uncertain = (F.col("_clash")

@@ -48,8 +48,19 @@ def with_features(df: DataFrame) -> DataFrame:
                                          F.col("orbital_period_days")))
 
 
+#: The tree is fitted on at most this many records.  With 256 bins, Spark looks at all rows up
+#: to this number when it places the bins, and at a sample that depends on partitions beyond it.
+TRAINING_RECORDS = 65_536
+
+
 def train_threat_model(train: DataFrame, max_depth: int = 6, seed: int = 42):
-    """Fit a decision tree from the features to the stored level (ALTO, MEDIO, BAJO)."""
+    """Fit a decision tree from the features to the stored level (ALTO, MEDIO, BAJO).
+
+    The records it learns from are chosen by a hash of ``path`` and ``line_no``, so neither
+    they nor the tree depend on how the input is partitioned.
+    """
+    train = train.select("path", "line_no", "diameter_m", "min_distance_au", "orbital_period_days", "threat_level") \
+        .orderBy(F.xxhash64("path", "line_no"), "path", "line_no").limit(TRAINING_RECORDS)
     label = F.create_map(*[x for kv in _LEVEL_INDEX.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     labelled = with_features(train).withColumn("label", label[F.col("threat_level")])
     names = list(model_features(F.lit(1.0), F.lit(1.0), F.lit(1.0)))

@@ -70,6 +70,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def _write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` and free its shuffle files at once.
+
+    Nothing reads them again, and in jobs of many steps they would fill the
+    executors' disks long before the driver's garbage collection frees them.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the work root and return the table read back.
 
@@ -77,7 +93,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     parse runs once; the written table also cuts the lineage, so a lost
     executor does not send later stages back to the raw text.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(_write_once(df, scratch_path(df.sparkSession, name)))

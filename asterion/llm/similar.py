@@ -39,6 +39,8 @@ CELLS = 1 << 20
 CROWD = 64
 TURNS = 3
 LEADERS = 8
+#: At most so many rows are broadcast to choose the texts that a comparison needs.
+TEXT_CELLS = 1 << 17
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -142,31 +144,69 @@ def _meeting_points(docs: DataFrame, ranks) -> DataFrame:
     return met.filter("low < high").select("token", "set_id", "after").distinct()
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """One bit for each of two to four cells per shingle, 64 at least: whether its number of shingles is odd."""
+    cells = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def most_common(one: bytes, other: bytes, sizes: int) -> int:
+    """No two sets with these outlines, and so many shingles in all, have more than this in common."""
+    short, long = sorted((one, other), key=len)
+    while len(long) > len(short):
+        half = len(long) // 2
+        long = (int.from_bytes(long[:half]) ^ int.from_bytes(long[half:])).to_bytes(half)
+    return (sizes - (int.from_bytes(short) ^ int.from_bytes(long)).bit_count()) // 2
+
+
 def _about(docs: DataFrame, ranks) -> DataFrame:
     """Per set its size, what `prefix` says of it, and its text; `docs` holds one document of each set."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, own = [], []
+            rows, own, outlines = [], [], []
             for set_id, shingles in zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
                 own.append(len(shingles) > 0 and _set_id(shingles) == set_id)  # not so for other rows with the same id
                 if own[-1]:
                     _, needed = prefix(shingles, ranks.value)
                     rows.append((len(shingles), needed))
+                    outlines.append(outline(shingles))
             kept = batch.filter(pa.array(own, pa.bool_()))
             columns = np.array(rows, np.int64).reshape(-1, 2)
-            yield pa.record_batch([kept.column("set_id"), kept.column("text"), *(pa.array(column) for column in columns.T)],
-                                  ["set_id", "text", "size", "needed"])
+            yield pa.record_batch([kept.column("set_id"), kept.column("text"), *(pa.array(column) for column in columns.T),
+                                   pa.array(outlines, pa.binary())], ["set_id", "text", "size", "needed", "outline"])
 
     return docs.select("set_id", "text").mapInArrow(
-        described, "set_id bigint, text string, size bigint, needed bigint")
+        described, "set_id bigint, text string, size bigint, needed bigint, outline binary")
+
+
+def _open(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs without those that, by their outlines, have too little in common to be similar."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [(100 + PERCENT) * most_common(one, other, sizes) >= PERCENT * sizes for one, other, sizes in zip(
+                *(batch.column(name).to_pylist() for name in ("one", "other", "sizes")), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    one = sets.select(F.col("set_id").alias("a"), F.col("outline").alias("one"), F.col("size").alias("one_size"))
+    other = sets.select(F.col("set_id").alias("b"), F.col("outline").alias("other"), F.col("size").alias("other_size"))
+    both = pairs.select("a", "b").join(one, "a").join(other, "b")
+    return both.select("a", "b", "one", "other", (F.col("one_size") + F.col("other_size")).alias("sizes")) \
+        .mapInArrow(compared, "a bigint, b bigint")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of sets (a, b) whose shingles are similar, compared exactly.
 
-    Texts travel rather than shingles, which take twice the room.
+    Texts travel rather than shingles, which take twice the room, and only those of pairs
+    whose outlines leave it open. Cells of ids choose them before they are shuffled.
     """
+    pairs = materialize(_open(pairs, sets), "open-pairs")
+    cell = F.pmod(F.xxhash64("set_id"), F.lit(TEXT_CELLS))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).select(cell.alias("cell")).distinct()
+    sets = sets.withColumn("cell", cell).join(F.broadcast(wanted), "cell", "left_semi")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,7 +324,7 @@ def groups(docs: DataFrame) -> DataFrame:
     holders = described.join(points.select("set_id").distinct(), "set_id", "left_semi") \
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = materialize(_about(docs.join(holders, "doc_id"), ranks), "sets")
-    about = sets.drop("text").distinct()
+    about = sets.drop("text", "outline").distinct()
     labels = about.select("set_id", F.col("set_id").alias("component"))
     in_order = Window.partitionBy("set_id").orderBy(F.desc("after"))
     apart = points.join(about, "set_id").withColumns({

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -42,6 +43,15 @@ def test_similar_documents(spark, table, request):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in similar.groups(docs).collect()} == wanted
 
 
+def test_outlines_never_hide_common_shingles():
+    draw = np.random.default_rng(5)
+    for size, other_size, common in ((0, 3, 0), (1, 1, 1), (40, 70, 31), (600, 500, 450), (3000, 9000, 2900), (900, 900, 0)):
+        pool = np.unique(draw.integers(0, 1 << 63, size + other_size + 9, dtype=np.uint64))
+        one, other = pool[:size], pool[size - common:size - common + other_size]
+        bound = similar.most_common(similar.outline(one), similar.outline(other), size + other_size)
+        assert common <= bound and (common or bound < 0.7 * size or size < 9)
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = similar.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns and {row.doc_id for row in kept.collect()} == {1, 2, 3, 4, 6, 7, 8, 9}

@@ -8,7 +8,7 @@ value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterion.operators.ranking import top_k_per_group
@@ -63,3 +63,32 @@ def fleet_totals(samples: DataFrame) -> DataFrame:
         F.max_by("value", F.struct("step_ts", "value")).alias("value"))
     return latest.groupBy("metric").agg(F.sum("value").alias("value"),
                                         F.count(F.lit(1)).alias("instances"))
+
+
+def detection_rate(samples: DataFrame) -> DataFrame:
+    """Per count metric and hour, what the counters of all instances rose by.
+
+    A counter that falls has restarted from zero, so its new value is the rise; so is a
+    counter's first value.  Steps within an hour are compared first, and then only the
+    hours' first and last values, so that no task orders a counter's whole history.
+    """
+    def rise(value: str, before: str) -> Column:
+        return F.when(F.col(value) >= F.col(before), F.col(value) - F.col(before)).otherwise(F.col(value))
+
+    def fell(value: str, before: str) -> Column:
+        return F.when(F.col(value) < F.col(before), 1).otherwise(0)
+
+    counter = ["metric", "instance"]
+    steps = valid(samples.filter(F.col("metric").isin(*COUNT_METRICS))) \
+        .groupBy("metric", F.col("labels").getItem("instance").alias("instance"), "step_ts") \
+        .agg(F.max("value").alias("value")).withColumn("hour", F.date_trunc("hour", "step_ts"))
+    before = F.lag("value").over(Window.partitionBy(*counter, "hour").orderBy("step_ts"))
+    hours = steps.withColumn("before", before).groupBy(*counter, "hour").agg(
+        F.sum(F.when(F.col("before").isNotNull(), rise("value", "before")).otherwise(0.0)).alias("rises"),
+        F.sum(fell("value", "before")).alias("falls"),
+        F.min_by("value", "step_ts").alias("first"), F.max_by("value", "step_ts").alias("last"))
+    carried = hours.withColumn("before", F.lag("last").over(Window.partitionBy(*counter).orderBy("hour")))
+    return carried.groupBy("metric", "hour").agg(
+        F.sum(F.col("rises") + rise("first", "before")).alias("detected"),
+        F.sum(F.col("falls") + fell("first", "before")).alias("restarts"),
+        F.count(F.lit(1)).alias("instances"))

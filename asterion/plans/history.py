@@ -94,3 +94,8 @@ def top_risk_per_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_detected_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects detected across all exporters: the sum of each instance's last totals."""
     return scrape.fleet_totals(samples(spark, tables_dir))
+
+
+def detection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New detections per hour over all exporters, right across restarts that reset their totals."""
+    return scrape.detection_rate(samples(spark, tables_dir))

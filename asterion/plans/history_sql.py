@@ -157,8 +157,26 @@ FROM ranked
 WHERE rank <= 50
 """
 
+DETECTION_RATE = """
+WITH steps AS (
+  SELECT metric, labels['instance'] AS instance, step_ts, max(value) AS value
+  FROM scrape_samples
+  WHERE metric IN ('asteroid_total', 'asteroid_threat_high_total', 'asteroid_threat_medium_total',
+                   'asteroid_threat_low_total') AND value IS NOT NULL AND NOT isnan(value)
+  GROUP BY ALL),
+compared AS (
+  SELECT *, lag(value) OVER (PARTITION BY metric, instance ORDER BY step_ts) AS before FROM steps)
+SELECT metric, date_trunc('hour', step_ts AT TIME ZONE 'UTC') AS hour,
+  sum(CASE WHEN value >= before THEN value - before ELSE value END) AS detected,
+  count(*) FILTER (value < before) AS restarts,
+  count(DISTINCT coalesce(instance, '')) AS instances
+FROM compared GROUP BY ALL
+"""
+
+
 STATEMENTS = {
     "fleet_detected_total": FLEET_DETECTED_TOTAL,
+    "detection_rate": DETECTION_RATE,
     "last_not_null": LAST_NOT_NULL,
     "top_risk_per_step": TOP_RISK_PER_STEP,
     "series_history": SERIES_HISTORY,

@@ -134,3 +134,15 @@ def test_ranks_of_the_large_lake_follow_the_sort(spark, data_root):
     assert [r["rank_by_value"] for r in by_value] == list(range(1, len(rows) + 1))
     by_name = sorted(rows, key=lambda r: r["object_id"].encode())
     assert [r["rank_by_name"] for r in by_name] == list(range(1, len(rows) + 1))
+
+
+def test_detection_rate_across_restarts_and_hours(spark):
+    steps = [("10:00", 5.0), ("10:01", 9.0), ("10:01", 9.0), ("10:02", 2.0), ("10:03", float("nan")), ("10:59", 4.0),
+             ("12:00", 7.0), ("13:00", 1.0)]
+    samples = spark.createDataFrame(
+        [(f"2025-03-01 {at}:00", "asteroid_total", {"instance": "a"}, value) for at, value in steps],
+        "at string, metric string, labels map<string,string>, value double").selectExpr(
+        "timestamp(at) AS step_ts", "metric", "labels", "value")
+    got = {r["hour"].hour: (r["detected"], r["restarts"], r["instances"]) for r in scrape.detection_rate(samples).collect()}
+    assert got == {10: (13.0, 1, 1), 12: (3.0, 0, 1), 13: (1.0, 1, 1)}
+    assert not scrape.detection_rate(samples.limit(0)).count()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from asterion.functions import physics
 from asterion.functions.labels import record_json
 from asterion.functions.timeparse import utc_day_start
 from asterion.operators.lake import fill_defaults, stored_record
@@ -258,3 +259,22 @@ def quarantine_trend(judged: DataFrame, time_col: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     return rejected.join(per_day, "day").select(
         "day", "reason", "rows", (F.col("rows") / F.col("_day_total")).alias("share_of_day"))
+
+
+def threat_level_audit(records: DataFrame) -> DataFrame:
+    """Records and distinct objects per stored threat level and the level that the impact formula gives.
+
+    The formula takes the stored diameter and distance, with the Sun's gravity and no random
+    risk; a record without finite positive values of both is `unscored`.
+    """
+    def measured(name: str) -> Column:
+        return (F.col(name) > 0) & (F.col(name) < float("inf"))
+
+    axis = physics.semi_major_axis(F.col("min_distance_au"))
+    eccentricity = F.lit(physics.ECCENTRICITY)
+    crosses = physics.crosses_earth_orbit(physics.periapsis(axis, eccentricity), physics.apoapsis(axis, eccentricity))
+    days = physics.period_days(physics.orbital_period_seconds(axis, F.lit(physics.SUN_GM)))
+    probability = physics.impact_probability(F.col("diameter_m"), F.col("min_distance_au"), physics.sync_factor(days), crosses)
+    level = F.when(measured("diameter_m") & measured("min_distance_au"), physics.threat_level(probability)).otherwise("unscored")
+    return records.groupBy(F.col("threat_level").alias("stored_level"), level.alias("model_level")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("object_id").alias("objects"))

@@ -245,6 +245,11 @@ def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reductions.risk_summary(records(spark, tables_dir))
 
 
+def threat_level_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the stored threat levels agree with those that the impact formula gives."""
+    return reductions.threat_level_audit(records(spark, tables_dir))
+
+
 def approx_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reductions.approx_risk_summary(records(spark, tables_dir))
 

@@ -72,8 +72,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all of them."""
     docs = _documents(spark, tables_dir)
-    vocabulary = likelihood.Vocabulary(likelihood.frequent_words(docs))
-    return likelihood.score(docs, vocabulary, likelihood.learn(docs, vocabulary))
+    counts = likelihood.word_counts(docs)
+    vocabulary = likelihood.Vocabulary(likelihood.frequent_words(counts))
+    return likelihood.score(docs, counts, vocabulary, likelihood.learn(docs, vocabulary))
 
 
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,15 @@ A small network predicts every word from the two words before it and the two aft
 from the word itself. A document's score is the sum of its words' log-probabilities under
 that network, and their mean.
 
-The vocabulary has the words that are most frequent in the whole corpus; all others share
-hashed places. A word's place is predicted in two parts, first its group and then its place
-in the group, so no sum runs over the whole vocabulary. Training passes over the whole
-corpus: in each round every task continues from the common weights over its share of the
+The words that are most frequent in the whole corpus have places of their own; all others
+share hashed places. A word's place is predicted in two parts, first its group and then its
+place in the group, so no sum runs over the whole vocabulary. The probability of a word that
+shares its place is that of the place times the word's part of all that was counted there.
+The counts of all words are a table that grows with the corpus and is joined to the words
+that are scored. In each shared place, all words that were never counted have together the
+part of one word counted `UNSEEN` times.
+
+Training passes over the whole corpus: in each round every task continues from the common weights over its share of the
 documents, and the weights are averaged by words read.
 
 Defined cases: a null or empty text has no words, a log-likelihood of 0 and no mean. Places
@@ -24,10 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterion.llm.blocks import Block, mix, span_hashes, text_blocks, words_of
+from asterion.session import materialize
 
 GROUPS = 64
 IN_GROUP = 64
 FREQUENT = 3072
+UNSEEN = 1
 WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
@@ -43,8 +50,8 @@ def _hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(block.data, words.starts, words.ends, fold_case=True).astype(np.int64), words.bounds
 
 
-def frequent_words(docs: DataFrame, count: int = FREQUENT) -> np.ndarray:
-    """Hashes of the most frequent words, counted over all documents; the most frequent first."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How many times each word, by its hash, stands in all documents; written once."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +60,12 @@ def frequent_words(docs: DataFrame, count: int = FREQUENT) -> np.ndarray:
             yield pa.record_batch([pa.array(words, pa.int64()), pa.array(times, pa.int64())], ["word", "times"])
 
     rows = docs.select("text").mapInArrow(counted, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
-    return np.array([row.word for row in rows.orderBy(F.desc("times"), "word").limit(count).collect()], np.int64)
+    return materialize(rows, "word-counts")
+
+
+def frequent_words(counts: DataFrame, count: int = FREQUENT) -> np.ndarray:
+    """Hashes of the most frequent words; the most frequent first."""
+    return np.array([row.word for row in counts.orderBy(F.desc("times"), "word").limit(count).collect()], np.int64)
 
 
 class Vocabulary:
@@ -61,14 +73,36 @@ class Vocabulary:
         self.places = np.argsort(frequent)
         self.known = frequent[self.places]
 
-    def ids(self, words: np.ndarray) -> np.ndarray:
-        """A place for each word, spread over the groups so that each has frequent and rare ones."""
+    def ranks(self, words: np.ndarray) -> np.ndarray:
+        """A frequent word's own number, below FREQUENT, or the number of the place that a rare one shares."""
         rare = FREQUENT + (mix(words.astype(np.uint64)) % np.uint64(_OUTSIDE - FREQUENT)).astype(np.int64)
         if not len(self.known):
             return rare
         at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
-        rank = np.where(self.known[at] == words, self.places[at], rare)
-        return rank % GROUPS * IN_GROUP + rank // GROUPS
+        return np.where(self.known[at] == words, self.places[at], rare)
+
+    def ids(self, words: np.ndarray) -> np.ndarray:
+        """A place for each word, spread over the groups so that each has frequent and rare ones."""
+        return _spread(self.ranks(words))
+
+
+def _spread(ranks: np.ndarray) -> np.ndarray:
+    return ranks % GROUPS * IN_GROUP + ranks // GROUPS
+
+
+def shared_counts(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How many words were counted in each shared place."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_OUTSIDE, np.int64)
+        for batch in batches:
+            np.add.at(total, vocabulary.ranks(batch.column("word").to_numpy()), batch.column("times").to_numpy())
+        yield pa.record_batch([pa.array(np.arange(FREQUENT, _OUTSIDE)), pa.array(total[FREQUENT:])], ["place", "times"])
+
+    totals = np.zeros(_OUTSIDE - FREQUENT, np.int64)
+    for place, times in counts.mapInArrow(summed, "place bigint, times bigint").groupBy("place").agg(F.sum("times")).collect():
+        totals[place - FREQUENT] = times
+    return totals
 
 
 def contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -164,27 +198,36 @@ def _add(one: tuple, other: tuple) -> tuple:
     return one[0] + other[0], one[1] + other[1]
 
 
-def score(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFrame:
     """Per document its id, number of words, summed log-probability, and the mean over its words."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights, np.log(shared_counts(counts, vocabulary) + UNSEEN)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, network = shared.value
+        known, network, log_totals = shared.value
         for batch in batches:
-            counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
             for block in text_blocks(batch.column("text")):
                 words, bounds = _hashes(block)
-                ids = known.ids(words)
+                ranks = known.ranks(words)
+                ids = _spread(ranks)
                 around = contexts(ids, bounds)
-                logs = [_forward(network, around[at : at + BATCH], ids[at : at + BATCH])[3] for at in range(0, len(ids), BATCH)]
-                total = np.concatenate(([0.0], np.cumsum(np.concatenate(logs or [np.zeros(0)]), dtype=np.float64)))
-                counts.append(np.diff(bounds))
-                sums.append(total[bounds[1:]] - total[bounds[:-1]])
-            n, log_likelihood = np.concatenate(counts), np.concatenate(sums)
-            mean = pa.array(log_likelihood / np.maximum(n, 1), pa.float64(), mask=n == 0)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(log_likelihood), mean],
-                                  ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+                logs = np.concatenate([np.zeros(0), *(
+                    _forward(network, around[at : at + BATCH], ids[at : at + BATCH])[3] for at in range(0, len(ids), BATCH))])
+                rare = np.flatnonzero(ranks >= FREQUENT)
+                logs[rare] -= log_totals[ranks[rare] - FREQUENT]
+                total = np.concatenate(([0.0], np.cumsum(logs)))
+                rare_words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array(words[rare], pa.int64()))
+                yield pa.record_batch([batch.column("doc_id").slice(block.first, block.rows), pa.array(np.diff(bounds), pa.int64()),
+                                       pa.array(total[bounds[1:]] - total[bounds[:-1]]), rare_words],
+                                      ["doc_id", "n_words", "of_places", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, n_words bigint, log_likelihood double, mean_log_likelihood double")
+    rows = materialize(docs.select("doc_id", "text").mapInArrow(
+        scored, f"doc_id {kind}, n_words bigint, of_places double, rare array<bigint>").withColumn(
+        "row", F.monotonically_increasing_id()), "place-scores")  # ids may repeat, rows do not
+    # No rare word makes up more than one in FREQUENT of the counted ones, so none crowds a task.
+    of_words = rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+        F.sum(F.log(F.coalesce("times", F.lit(UNSEEN)))).alias("of_words"))
+    log_likelihood = F.col("of_places") + F.coalesce("of_words", F.lit(0.0))
+    return rows.drop("rare").join(of_words, "row", "left").select(
+        "doc_id", "n_words", log_likelihood.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, log_likelihood / F.col("n_words")).alias("mean_log_likelihood"))

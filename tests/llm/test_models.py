@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from asterion.llm import bpe, language, likelihood, quality_model
+from asterion.llm.blocks import text_blocks
 
 
 @pytest.mark.parametrize("table", ["odd_docs", "documents", "no_docs"])
@@ -48,12 +50,30 @@ def test_likelihood_prefers_known_order(spark, odd_docs, no_docs):
     words = np.array([f"w{i}" for i in range(50)])
     runs = [" ".join(words[(start + np.arange(300)) % 50]) for start in range(60)]
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(runs)], "doc_id long, text string")
-    known = likelihood.Vocabulary(likelihood.frequent_words(docs))
+    counts = likelihood.word_counts(docs)
+    known = likelihood.Vocabulary(likelihood.frequent_words(counts))
     weights = likelihood.learn(docs, known)
     mixed = spark.createDataFrame([(0, runs[0]), (1, " ".join(draw.permutation(runs[0].split())))], "doc_id long, text string")
-    mean = {row.doc_id: row.mean_log_likelihood for row in likelihood.score(mixed, known, weights).collect()}
+    mean = {row.doc_id: row.mean_log_likelihood for row in likelihood.score(mixed, counts, known, weights).collect()}
     assert mean[0] > mean[1] + 0.5
-    odd = {row.doc_id: row for row in likelihood.score(odd_docs, known, weights).collect()}
+    odd = {row.doc_id: row for row in likelihood.score(odd_docs, counts, known, weights).collect()}
     assert odd[1].n_words == 0 and odd[1].mean_log_likelihood is None and len(odd) == 10
-    assert not likelihood.score(no_docs, known, weights).count()
-    likelihood.learn(no_docs, likelihood.Vocabulary(likelihood.frequent_words(no_docs)))
+    assert not likelihood.score(no_docs, counts, known, weights).count()
+    likelihood.learn(no_docs, likelihood.Vocabulary(likelihood.frequent_words(likelihood.word_counts(no_docs))))
+
+
+def test_rare_words_that_share_a_place_keep_their_own_probability(spark):
+    """Made-up words: many more than have places of their own, some counted 4 times, most once."""
+    words = np.array([f"w{i}" for i in range(9000)])
+    texts = [" ".join(words[start:start + 500]) for start in range(0, 9000, 500)] + [" ".join(words[:3600])] * 3
+    counts = likelihood.word_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    known = likelihood.Vocabulary(likelihood.frequent_words(counts))
+    times = {row.word: row.times for row in counts.collect()}
+    hashes = likelihood._hashes(next(text_blocks(pa.array([" ".join(words)]))))[0]
+    ranks, seen = known.ranks(hashes), np.array([times[word] for word in hashes.tolist()])
+    often = next(i for i in np.flatnonzero((ranks >= likelihood.FREQUENT) & (seen == 4)) if (seen[ranks == ranks[i]] == 1).any())
+    once = np.flatnonzero((ranks == ranks[often]) & (seen == 1))[0]
+    alone = spark.createDataFrame([(1, words[often].item()), (1, words[once].item()), (2, "never counted")], "doc_id long, text string")
+    rows = likelihood.score(alone, counts, known, likelihood.fresh_weights()).collect()
+    one, other = sorted(row.log_likelihood for row in rows if row.doc_id == 1)
+    assert len(rows) == 3 and other - one == pytest.approx(np.log(4))

@@ -2,6 +2,7 @@
 
 Overlapping windows over a text are compared with licence templates by MinHash: the smallest
 values of `BANDS` hash functions over a window's five-word shingles, each a band of its own.
+Windows begin and end with their text, so what is found in it does not depend on other texts.
 A notice that stands whole in a text lies whole in some window, of whose shingles it makes up
 at least a third, so one of the bands is equal with a probability above 0.9999. The windows
 that a template is retrieved for are then compared with it exactly: a match holds at least
@@ -87,31 +88,52 @@ class Templates:
                     self.by_step.setdefault(step, []).append((name, found, smallest))
 
 
-def matches(shingles: np.ndarray, templates: Templates) -> Iterator[tuple[int, int, str, float]]:
-    """The notices among consecutive shingles: first and last shingle in common, licence, and share of the template.
+def _tightest(places: np.ndarray, values: np.ndarray) -> tuple[int, int]:
+    """The first and last place of the shortest stretch that has every value."""
+    missing, last, best = len(np.unique(values)), {}, (int(places[0]), int(places[-1]))
+    if missing == len(values):
+        return best
+    for place, value in zip(places.tolist(), values.tolist(), strict=True):
+        last.pop(value, None)
+        last[value] = place  # in the order of last places, so the first is where the stretch begins
+        if len(last) == missing and place - (first := next(iter(last.values()))) < best[1] - best[0]:
+            best = first, place
+    return best
 
-    Windows are three steps long and start at every step. A step is the largest power of two
-    up to the template's length, so a template of up to two steps lies whole in a window.
+
+def matches(shingles: np.ndarray, bounds: np.ndarray, templates: Templates) -> Iterator[tuple[int, int, int, str, int, float]]:
+    """The notices in texts: text, first and last shingle, licence, and how many and which share of the template's are there.
+
+    Text i has the shingles bounds[i]:bounds[i + 1]. Windows are three steps long, start at
+    every step of a text and stop at its end. A step is the largest power of two up to the
+    template's length, so a template of up to two steps lies whole in a window.
     """
-    steps = {step: np.arange(0, len(shingles), step) for step in templates.by_step}
-    retrieved: set[tuple[int, int, int]] = set()
-    for band in range(BANDS) if len(shingles) else ():
-        values = _band(shingles, band)
-        for step, known in templates.by_step.items():
-            lowest = np.minimum.reduceat(values, steps[step]) if step > 1 else values
+    lengths = np.diff(bounds)
+    retrieved: set[tuple[int, int, int, int, int]] = set()
+    for step, known in templates.by_step.items() if len(shingles) else ():
+        counts = -(-lengths // step)
+        ends = np.cumsum(counts)
+        row = np.repeat(np.arange(len(lengths)), counts)
+        starts = bounds[row] + (np.arange(len(row)) - (ends - counts)[row]) * step
+        for band in range(BANDS):
+            values = _band(shingles, band)
+            lowest = np.minimum.reduceat(values, starts) if step > 1 else values
+            marked = np.zeros(1 << 14, bool)  # one look at each window for all templates
+            marked[[int(smallest[band]) & 0x3FFF for _, _, smallest in known]] = True
+            hits = np.flatnonzero(marked[(lowest & np.uint64(0x3FFF)).astype(np.int64)])
             for place, (_, _, smallest) in enumerate(known):
                 # A window has the template's value if one of its steps has, and none has a smaller one.
-                for at in np.flatnonzero(lowest == smallest[band]).tolist():
-                    for start in range(max(0, at - 2), at + 1):
-                        if lowest[start : start + 3].min() == smallest[band]:
-                            retrieved.add((step, start, place))
-    for step, start, place in sorted(retrieved):
+                for at in hits[lowest[hits] == smallest[band]].tolist():
+                    text = int(row[at])
+                    for start in range(max(int(ends[text] - counts[text]), at - 2), at + 1):
+                        if lowest[start : min(start + 3, int(ends[text]))].min() == smallest[band]:
+                            retrieved.add((text, int(starts[start]), min(int(starts[start]) + 3 * step, int(bounds[text + 1])), step, place))
+    for text, start, end, step, place in sorted(retrieved):
         name, template, _ = templates.by_step[step][place]
-        window = shingles[start * step : (start + 3) * step]
-        common = np.flatnonzero(np.isin(window, template))
-        share = len(np.unique(window[common])) / len(template)
-        if 100 * share >= CONTAINED:
-            yield start * step + int(common[0]), start * step + int(common[-1]), name, share
+        common = start + np.flatnonzero(np.isin(shingles[start:end], template))
+        held = len(np.unique(shingles[common]))
+        if 100 * held >= CONTAINED * len(template):
+            yield text, *_tightest(common, shingles[common]), name, held, held / len(template)
 
 
 def scan(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
@@ -128,18 +150,19 @@ def scan(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = TEMPLATES) ->
             for block in text_blocks(batch.column("plain")):
                 words = words_of(block)
                 shingles = shingle_hashes(span_hashes(block.data, words.starts, words.ends), SHINGLE_WORDS)
+                whole = np.maximum(np.diff(words.bounds) - SHINGLE_WORDS + 1, 0)  # the others reach into the next text
+                bounds = np.concatenate(([0], np.cumsum(whole)))
+                inside = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], whole)
                 hits: dict[int, list] = {}
-                for first, last, name, share in matches(shingles, known):
-                    row = int(np.searchsorted(words.bounds, first, "right")) - 1
-                    if last + SHINGLE_WORDS <= words.bounds[row + 1]:
-                        start = int(words.bounds[row])
-                        hits.setdefault(row, []).append((-share, first - start, last - start + SHINGLE_WORDS, name))
+                for row, first, last, name, held, share in matches(shingles[inside], bounds, known):
+                    start = int(bounds[row])
+                    hits.setdefault(row, []).append((-held, -share, first - start, last - start + SHINGLE_WORDS, name))
                 for row, of_row in hits.items():
                     kept: list = []
-                    for share, first, end, name in sorted(of_row):
-                        if not any(name == other and first < b and a < end for _, a, b, other in kept):
-                            kept.append((share, first, end, name))
-                    rows += [(block.first + row, name, first, end, -share) for share, first, end, name in sorted(kept, key=lambda k: k[1:])]
+                    for _, share, first, end, name in sorted(of_row):
+                        if not any(name == other and first < b and a < end for a, b, other, _ in kept):
+                            kept.append((first, end, name, -share))
+                    rows += [(block.first + row, name, first, end, share) for first, end, name, share in sorted(kept)]
             places, names, firsts, ends, shares = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.record_batch([batch.column("doc_id").take(pa.array(places, pa.int64())), pa.array(names, pa.string()),
                                    pa.array(firsts, pa.int64()), pa.array(ends, pa.int64()), pa.array(shares, pa.float64())],

@@ -107,3 +107,12 @@ def test_licences(spark, odd_docs, no_docs):
     found = {(row.doc_id, row.licence, row.first_word) for row in licences.scan(docs).collect()}
     assert found == {(1, "MIT", 3), (3, "Apache-2.0", 2)}
     assert not licences.scan(odd_docs).count() + licences.scan(no_docs).count()
+
+
+def test_licence_notices_do_not_depend_on_neighbours(spark):
+    """Made-up texts that are only a notice, in one partition, after a text of every length up to two steps."""
+    notice = licences.TEMPLATES["MIT"][2]
+    for before in range(0, 64, 7):
+        docs = spark.createDataFrame([(0, "word " * before), *((i, notice) for i in range(1, 6))], "doc_id long, text string").coalesce(1)
+        found = sorted((row.doc_id, row.licence, row.first_word) for row in licences.scan(docs).collect())
+        assert found == [(i, "MIT", 0) for i in range(1, 6)]

@@ -8,6 +8,10 @@ at least a third, so one of the bands is equal with a probability above 0.9999.
 that a template is retrieved for are then compared with it exactly: a match holds at least
 `CONTAINED` percent of the template's shingles.
 
+Licences share much of their wording. Where templates match at overlapping places, the one
+with the most shingles in the text stands for them, and of equal ones the one of which the
+largest share is there: the longer notice wins if the text has what it adds, the shorter if not.
+
 Words are runs of letters and digits, in lower case. Defined cases: a null or empty text, or
 one with fewer than five words, has no notice, and documents without notices have no row.
 """
@@ -27,38 +31,101 @@ SHINGLE_WORDS = 5
 CONTAINED = 75
 BANDS = 32
 
+_GNU = ("This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        "by the Free Software Foundation; either version {version} of the License")
+_GNU_ONLY = "you can redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the Free Software Foundation"
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met")
+_BSD_CONDITIONS = (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission")
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+_MIT_PERSONS = ", and to permit persons to whom the Software is furnished to do so"
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_DISCLAIMED = "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"
+_COMPLIANCE = "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+_AS_IS = ("Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+          "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.")
+
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """The notices of a GNU licence: a sentence that names it, and what the licence says to put into each file."""
+    return (f"This work is licensed under the GNU {name}, version {version}", f"Licensed under the GNU {name} v{version}",
+            _GNU.format(work="program", name=name, version=version), _GNU_ONLY.format(name=name, version=version))
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    return {f"CC-{kind}-{version}": (
+        f"Licensed under CC {kind} {version}", f"This work is licensed under a Creative Commons {name} {version} {reach} License",
+    ) for kind, name in kinds.items() for version, reach in (("4.0", "International"), ("3.0", "Unported"))}
+
+
 # Public notices by SPDX licence id.
 TEMPLATES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
-        "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-    ),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", _COMPLIANCE, _AS_IS,
+                   f"Licensed under the Apache License, Version 2.0 (the \"License\"); {_COMPLIANCE} "
+                   f"http://www.apache.org/licenses/LICENSE-2.0 {_AS_IS}"),
+    "ECL-2.0": ("Licensed under the Educational Community License, Version 2.0",
+                f"Licensed under the Educational Community License, Version 2.0 (the \"License\"); {_COMPLIANCE} "
+                f"http://www.osedu.org/licenses/ECL-2.0 {_AS_IS}"),
     "MIT": (
         "Released under the MIT License",
         "This project is licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission",
+        _MIT,
+        f"{_MIT}{_MIT_PERSONS}, subject to the following conditions: The above copyright notice and this permission notice "
+        "shall be included in all copies or substantial portions of the Software.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License",
+    "MIT-0": (f"{_MIT}{_MIT_PERSONS}. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED",),
+    "ISC": (
+        "Licensed under the ISC License",
+        f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies.",
+        f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies. {_DISCLAIMED}",
     ),
+    "0BSD": (f"{_ISC}. {_DISCLAIMED}",),
+    # The first sentence is common to both; alone it grants no less than the licence with fewer conditions.
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", _BSD, f"{_BSD}{_BSD_CONDITIONS}THIS SOFTWARE IS PROVIDED BY"),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", _BSD_NAMES, f"{_BSD}{_BSD_CONDITIONS}3. {_BSD_NAMES}"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": (*_gnu("Lesser General Public License", "2.1"),
+                 _GNU.format(work="library", name="Lesser General Public License", version="2.1")),
+    "LGPL-3.0": (*_gnu("Lesser General Public License", "3"),
+                 _GNU.format(work="library", name="Lesser General Public License", version="3")),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "MPL-1.1": (f"The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); {_COMPLIANCE}",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+        "and transmit the Software",
+    ),
+    "Zlib": ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions",),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or "
+        "as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide.",
+        "has waived all copyright and related or neighboring rights to this work",
     ),
+    **_creative_commons(),
 }
 
 
@@ -139,8 +206,8 @@ def matches(shingles: np.ndarray, bounds: np.ndarray, templates: Templates) -> I
 def scan(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """One row per notice: document id, licence, its first word and the one after its last, and the share found.
 
-    Places count words from 0. Where several windows or templates of one licence match at
-    overlapping places, the fullest match stands for them.
+    Places count words from 0. Where several windows or templates match at overlapping places,
+    the fullest match stands for them.
     """
     known = Templates(notices)
 
@@ -160,7 +227,7 @@ def scan(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = TEMPLATES) ->
                 for row, of_row in hits.items():
                     kept: list = []
                     for _, share, first, end, name in sorted(of_row):
-                        if not any(name == other and first < b and a < end for a, b, other, _ in kept):
+                        if not any(first < b and a < end for a, b, _, _ in kept):
                             kept.append((first, end, name, -share))
                     rows += [(block.first + row, name, first, end, share) for first, end, name, share in sorted(kept)]
             places, names, firsts, ends, shares = zip(*rows, strict=True) if rows else ((),) * 5

@@ -116,3 +116,41 @@ def test_licence_notices_do_not_depend_on_neighbours(spark):
         docs = spark.createDataFrame([(0, "word " * before), *((i, notice) for i in range(1, 6))], "doc_id long, text string").coalesce(1)
         found = sorted((row.doc_id, row.licence, row.first_word) for row in licences.scan(docs).collect())
         assert found == [(i, "MIT", 0) for i in range(1, 6)]
+
+
+def test_every_licence_keeps_its_name(spark):
+    texts = [(name, text) for name, notices in licences.TEMPLATES.items() for text in notices]
+    docs = spark.createDataFrame([(i, f"first some words {text} and others") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((row.doc_id, row.licence, row.first_word, row.contained) for row in licences.scan(docs).collect())
+    assert found == [(i, name, 3, 1.0) for i, (name, _) in enumerate(texts)]
+
+
+def test_neighbouring_notices_are_all_found(spark):
+    by, by_nc = licences.TEMPLATES["CC-BY-4.0"][1], licences.TEMPLATES["CC-BY-NC-4.0"][1]
+    docs = spark.createDataFrame([(1, f"{by}. {by_nc}. {by}. {by}.")], "doc_id long, text string")
+    found = sorted((row.first_word, row.licence) for row in licences.scan(docs).collect())
+    assert [name for _, name in found] == ["CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-4.0", "CC-BY-4.0"]
+
+
+def test_notices_as_they_stand_in_files(spark):
+    """Notices with made-up holders: each gives its own licence and no other."""
+    gnu = ("{0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} as published by\n"
+           "# the Free Software Foundation, either version {2} of the License, or\n# (at your option) any later version.")
+    bsd = ("Copyright (c) 2020, Some Holder\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+           "   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n"
+           "   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n"
+           "{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    texts = {
+        "GPL-2.0": gnu.format("This program", "General Public License", 2), "GPL-3.0": gnu.format("Some Tool", "General Public License", 3),
+        "LGPL-3.0": gnu.format("This library", "Lesser General Public License", 3), "AGPL-3.0": gnu.format("Some Tool", "Affero General Public License", 3),
+        "BSD-2-Clause": bsd.format(""),
+        "BSD-3-Clause": bsd.format("3. Neither the name of Some Holder nor the names of its\n   contributors may be used to endorse or promote products "
+                                   "derived from\n   this software without specific prior written permission.\n\n"),
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the "
+               "above\ncopyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS "
+               "ALL WARRANTIES\nWITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts.values())], "doc_id long, text string")
+    assert sorted((row.doc_id, row.licence) for row in licences.scan(docs).collect()) == list(enumerate(texts))

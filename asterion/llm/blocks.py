@@ -77,15 +77,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(_BASE_INVERSE)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each data[start:end], equal for equal bytes wherever they stand."""
-    size = 1 << max(len(data), BLOCK_BYTES).bit_length()
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each values[start:end], equal for equal 64-bit values wherever they stand."""
+    size = 1 << max(len(values), BLOCK_BYTES).bit_length()
     powers, inverses = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * powers[: len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of each data[start:end], equal for equal bytes wherever they stand."""
+    return run_hashes(_byte_values(fold_case)[data], starts, ends)
+
+
 @dataclass
 class Words:
     """Words of a block in order: byte spans, and for row i the words bounds[i]:bounds[i + 1]."""

@@ -1,10 +1,12 @@
 """Remove runs of lines that stand earlier in the corpus already.
 
-A run is a stretch of whole lines with at least `MIN_WORDS` words. From every line on, the
-shortest such stretch is a window, and the smallest line hash in it (the rightmost on ties)
-is its fingerprint. Text that repeats has equal windows and so equal fingerprints wherever
-it stands. Windows are joined on them; a match is extended line by line both ways, and the
-later run is deleted. Of each distinct line, the first in the order of ids always stays.
+A run is a stretch of whole lines with at least `MIN_WORDS` words. The shortest such stretch
+that begins with a line and the shortest that ends with it are windows, and so are any two
+neighbouring lines that have as many words each. Every line of a run, and all that stands
+between two of its lines, lies in a window inside the run. So a run stands earlier in the
+corpus only if its windows do, and each window that has an earlier place with the same lines
+is deleted, wherever that place is. Of each distinct line, the first in the order of ids
+always stays.
 
 Lines without words neither count nor match; they go with a run only if they stand inside
 it. Every later place is compared with the first one only, so text that stands in a third
@@ -20,91 +22,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asterion.llm.blocks import mix, span_hashes, text_blocks, words_of
+from asterion.llm.blocks import Block, mix, run_hashes, span_hashes, text_blocks, words_of
 from asterion.llm.text_sql import let
 from asterion.session import materialize
 
 MIN_WORDS = 50
-_FIELDS = [("doc_id", "bigint"), ("fingerprint", "bigint"), ("content", "bigint"), ("starts", "int"), ("ends", "int"),
-           ("before", "array<bigint>"), ("after", "array<bigint>"), ("before_at", "array<int>"), ("after_at", "array<int>")]
-
-
-def _lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text the hash, the number of words and the place of every line that has words."""
-    for block in text_blocks(texts):
-        words = words_of(block)
-        breaks = np.flatnonzero(block.data == 0x0A)
-        starts = np.unique(np.concatenate((block.offsets[:-1], breaks + 1)))
-        first_of_row = np.searchsorted(starts, block.offsets)
-        ends = np.concatenate((starts[1:], [len(block.data)]))
-        ends = np.where(np.isin(ends - 1, breaks) & (ends > starts), ends - 1, ends)
-        counts = np.diff(np.searchsorted(words.starts, np.concatenate((starts, [len(block.data)]))))
-        hashes = span_hashes(block.data, np.minimum(starts, len(block.data)), ends)
-        for a, b, start, end in zip(first_of_row[:-1], first_of_row[1:], block.offsets[:-1], block.offsets[1:], strict=True):
-            if start == end:
-                b = a
-            used = np.flatnonzero(counts[a:b])
-            yield hashes[a:b][used], counts[a:b][used], used
-
-
-def windows(hashes: np.ndarray, counts: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Each window as its first line, the line after its last, its fingerprint, and how far a match can extend.
-
-    The last two are the first line before and the line after all that lies within
-    `min_words` words of the window; a longer match has further windows there.
-    """
+
+
+def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, number of words and place in its text of every line that has words; text i has the lines bounds[i]:bounds[i + 1]."""
+    words = words_of(block)
+    breaks = np.flatnonzero(block.data == 0x0A)
+    starts = np.unique(np.concatenate((block.offsets[:-1], breaks + 1)))
+    ends = np.concatenate((starts[1:], [len(block.data)]))
+    ends = np.where(np.isin(ends - 1, breaks) & (ends > starts), ends - 1, ends)
+    counts = np.diff(np.searchsorted(words.starts, np.concatenate((starts, [len(block.data)]))))
+    used = np.flatnonzero(counts)
+    row = np.searchsorted(block.offsets, starts[used], "right") - 1
+    places = used - np.searchsorted(starts, block.offsets)[row]
+    return span_hashes(block.data, starts[used], ends[used]), counts[used], places, np.searchsorted(row, np.arange(block.rows + 1))
+
+
+def windows(counts: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the first line and the line after the last of each window, from the lines' numbers of words."""
     total = np.concatenate(([0], np.cumsum(counts)))
-    ends = np.searchsorted(total, total[:-1] + min_words)
-    lowest = np.searchsorted(total, total[:-1] - min_words, "right") - 1
-    for start in range(int(np.searchsorted(ends, len(total)))):
-        end = int(ends[start])
-        inside = hashes[start:end]
-        fingerprint = inside[::-1][int(np.argmin(inside[::-1]))]
-        furthest = min(int(np.searchsorted(total, total[end] + min_words)), len(hashes))
-        yield start, end, int(fingerprint.astype(np.int64)), max(int(lowest[start]), 0), furthest
+    lines = np.arange(len(counts))
+    long = np.flatnonzero((counts[:-1] >= min_words) & (counts[1:] >= min_words))
+    starts = np.concatenate((lines, np.searchsorted(total, total[1:] - min_words, "right") - 1, long))
+    ends = np.concatenate((np.searchsorted(total, total[:-1] + min_words), lines + 1, long + 2))
+    row = np.searchsorted(bounds, np.concatenate((lines, lines, long)), "right") - 1
+    inside = (starts >= bounds[row]) & (ends <= bounds[row + 1])
+    found = np.unique(np.stack((row[inside], starts[inside], ends[inside])), axis=1)
+    return found[0], found[1], found[2]
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"bigint": pa.int64(), "int": pa.int32(), "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
-        schema = pa.schema([(name, kinds[kind]) for name, kind in _FIELDS])
         for batch in batches:
-            rows = []
-            for doc_id, (hashes, counts, places) in zip(batch.column("doc_id").to_pylist(), _lines(batch.column("text")), strict=True):
-                signed = hashes.astype(np.int64)
-                salted = mix(hashes)
-                for start, end, fingerprint, lowest, furthest in windows(hashes, counts, min_words):
-                    content = mix(np.bitwise_xor.accumulate(salted[start:end] * np.arange(1, 2 * (end - start), 2, dtype=np.uint64))[-1:])
-                    rows.append((doc_id, fingerprint, int(content[0].astype(np.int64)), int(places[start]), int(places[end - 1]) + 1,
-                                 signed[lowest:start][::-1], signed[end:furthest],
-                                 places[lowest:start][::-1], places[end:furthest]))
-            columns = list(zip(*rows, strict=True)) or [[] for _ in _FIELDS]
-            yield pa.record_batch([pa.array(list(values), kind) for values, kind in zip(columns, schema.types, strict=True)], schema=schema)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, ", ".join(map(" ".join, _FIELDS)))
-
+            for block in text_blocks(batch.column("text")):
+                hashes, counts, places, bounds = _lines(block)
+                row, starts, ends = windows(counts, bounds, min_words)
+                yield pa.record_batch([batch.column("doc_id").take(pa.array(block.first + row)),
+                                       *(pa.array(run_hashes(values, starts, ends).astype(np.int64)) for values in (hashes, mix(~hashes))),
+                                       pa.array(places[starts], pa.int32()), pa.array(places[ends - 1] + 1, pa.int32())],
+                                      ["doc_id", "content", "check", "starts", "ends"])
 
-def _reach(own: Column, other: Column, places: Column, none: Column) -> Column:
-    """The place of the last line up to which two sequences of lines agree."""
-    differs = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
-    agree = F.when(differs == 0, F.size(own)).otherwise(differs - 1).cast("int")
-    return F.coalesce(F.get(places, agree - 1), none)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        found, "doc_id bigint, content bigint, check bigint, starts int, ends int")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The runs of lines to delete: document id, first line, and the line after the last, counted from 0."""
+    """The windows to delete: document id, first line, and the line after the last, counted from 0."""
     places = materialize(_windows(docs, min_words), "line-windows")
-    key = ["fingerprint", "content"]
+    key = ["content", "check"]  # two independent hashes of the same lines
     firsts = places.groupBy(*key).agg(
-        F.count("*").alias("places"), F.min(F.struct("doc_id", "starts", "before", "after")).alias("first")).filter("places > 1")
-    later = places.join(firsts, key).filter(
-        ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("starts") == F.col("first.starts"))))
-    return later.select(
-        "doc_id", _reach(F.col("before"), F.col("first.before"), F.col("before_at"), F.col("starts")).alias("starts"),
-        F.greatest("ends", _reach(F.col("after"), F.col("first.after"), F.col("after_at"), F.col("ends") - 1) + 1).alias("ends"))
+        F.count("*").alias("places"), F.min(F.struct("doc_id", "starts")).alias("first")).filter("places > 1")
+    return places.join(firsts, key).filter(
+        ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("starts") == F.col("first.starts")))).select("doc_id", "starts", "ends")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

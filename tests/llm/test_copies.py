@@ -73,9 +73,20 @@ def without_repeats(texts, min_words):
     return {doc: text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in cut[doc]) for doc, text in texts.items()}
 
 
-@pytest.mark.parametrize("table", ["odd_docs", "documents"])
-def test_repeated_lines(table, request):
-    docs = request.getfixturevalue(table)
+def shared_runs(spark):
+    """Made-up texts that share runs of lines with several earlier texts, which go on differently."""
+    line = [" ".join(f"l{i}w{j}" for j in range(14)) for i in range(9)]
+    long = [" ".join(f"p{i}w{j}" for j in range(60)) for i in range(4)]
+    texts = [[*line[:4], "other end"], [*line[:5], "own"], line[:5], [*line[2:9], "", *line[:3]], ["x", *line[:9], "y"],
+             [long[0], long[2]], [long[3], long[1]], long[:2], [long[0], "", long[1], "", "z"], [*line[:2], "", *line[2:6]], line[:4] * 3]
+    draw = np.random.default_rng(7)
+    texts += [["ab cd " * int(n) for n in draw.integers(0, 14, 30)] for _ in range(40)]
+    return spark.createDataFrame([(i, "\n".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+
+
+@pytest.mark.parametrize("table", ["odd_docs", "documents", "shared_runs"])
+def test_repeated_lines(spark, table, request):
+    docs = shared_runs(spark) if table == "shared_runs" else request.getfixturevalue(table)
     found = repeated_lines.without_repeats(docs)
     assert found.columns == docs.columns
     texts = {row.doc_id: row.text for row in docs.collect()}

@@ -10,6 +10,7 @@ TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_utc_timestamp(text: Column) -> Column:
@@ -26,3 +27,8 @@ def utc_date(ts: Column) -> Column:
 def utc_day_start(ts: Column) -> Column:
     """The instant at which the UTC day of ``ts`` starts."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The instant at which the UTC hour of ``ts`` starts."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))

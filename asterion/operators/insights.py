@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from asterion.functions import physics
 from asterion.operators.ranking import global_rank, top_k
+from asterion.operators.rows import hashed_sample
 from asterion.schemas import THREAT_LEVELS
 
 _LEVEL_INDEX = {lvl: float(i) for i, lvl in enumerate(THREAT_LEVELS)}
@@ -59,8 +60,8 @@ def train_threat_model(train: DataFrame, max_depth: int = 6, seed: int = 42):
     The records it learns from are chosen by a hash of ``path`` and ``line_no``, so neither
     they nor the tree depend on how the input is partitioned.
     """
-    train = train.select("path", "line_no", "diameter_m", "min_distance_au", "orbital_period_days", "threat_level") \
-        .orderBy(F.xxhash64("path", "line_no"), "path", "line_no").limit(TRAINING_RECORDS)
+    train = hashed_sample(train.select(
+        "path", "line_no", "diameter_m", "min_distance_au", "orbital_period_days", "threat_level"), ["path", "line_no"], TRAINING_RECORDS)
     label = F.create_map(*[x for kv in _LEVEL_INDEX.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     labelled = with_features(train).withColumn("label", label[F.col("threat_level")])
     names = list(model_features(F.lit(1.0), F.lit(1.0), F.lit(1.0)))
@@ -139,10 +140,15 @@ def follow_up_list(records: DataFrame, snapshot: DataFrame, k: int = 25) -> Data
         *PRIORITY_COLUMNS, "p.position_time", "p.ra_deg", "p.dec_deg")
 
 
+#: The end of the year 9999, in microseconds since 1970.
+LAST_MICROSECOND = 253_402_300_800_000_000
+
+
 def likely_returns(records: DataFrame) -> DataFrame:
     """Objects whose last real-distance orbit crosses Earth's band, and when they come back.
 
-    The next return is the last observation time plus one orbital period.
+    The next return is the last observation time plus one orbital period.  An
+    orbit so long that this lies beyond the year 9999 gives no row.
     """
     real = records.filter((F.col("min_distance_au") >= 0.1) & F.col("event_time").isNotNull()
                           & F.col("orbital_period_days").isNotNull() & ~F.isnan("orbital_period_days")
@@ -152,11 +158,12 @@ def likely_returns(records: DataFrame) -> DataFrame:
         "event_time", "orbital_period_days", "periapsis_m", "apoapsis_m", "min_distance_au",
         "impact_probability", "threat_level"), order).alias("r"))
     crossing = last.filter(physics.crosses_earth_orbit(F.col("r.periapsis_m"), F.col("r.apoapsis_m")) == 1)
-    period_us = (F.col("r.orbital_period_days") * F.lit(86_400_000_000.0)).cast("long")
-    return crossing.select(
+    period_us = (F.col("r.orbital_period_days") * F.lit(86_400_000_000.0)).try_cast("long")
+    next_us = F.try_add(F.unix_micros(F.col("r.event_time")), period_us)
+    return crossing.withColumn("next_us", next_us).filter(F.col("next_us") < LAST_MICROSECOND).select(
         "object_id", F.col("r.event_time").alias("last_seen"),
         F.col("r.orbital_period_days").alias("orbital_period_days"),
-        F.timestamp_micros(F.unix_micros(F.col("r.event_time")) + period_us).alias("next_return"),
+        F.timestamp_micros("next_us").alias("next_return"),
         F.col("r.min_distance_au").alias("last_distance_au"),
         F.col("r.impact_probability").alias("impact_probability"),
         F.col("r.threat_level").alias("threat_level"))

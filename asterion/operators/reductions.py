@@ -79,7 +79,7 @@ def filter_levels(snapshot: DataFrame, levels: list[str] | None = None,
     if levels is not None:
         return snapshot.filter(F.col("threat_level").isin(*levels))
     if pattern is not None:
-        return snapshot.filter(F.col("threat_level").rlike(f"^(?:{pattern})$"))
+        return snapshot.filter(F.col("threat_level").rlike(rf"\A(?:{pattern})\z"))
     return snapshot
 
 
@@ -91,7 +91,7 @@ def filter_objects(snapshot: DataFrame, ids: list[str] | None = None,
     if ids is not None:
         return snapshot.filter(F.col("object_id").isin(*ids))
     if pattern is not None:
-        return snapshot.filter(F.col("object_id").rlike(f"^(?:{pattern})$"))
+        return snapshot.filter(F.col("object_id").rlike(rf"\A(?:{pattern})\z"))
     return snapshot
 
 

@@ -9,6 +9,8 @@ the condition is evaluated on the projection's output, exactly once per row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,17 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows of ``df`` for which ``condition`` is true (null counts as false)."""
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     return df.select(F.inline(F.when(condition, F.array(row))))
+
+
+def hashed_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """The ``rows`` rows whose ``keys`` hash lowest, or all if there are fewer.
+
+    The choice does not depend on partitioning.  Only hashes below the share that
+    surely holds enough rows are sorted, so what moves stays near ``rows`` however
+    many tasks there are.
+    """
+    place = F.xxhash64(*keys)
+    share = (rows + 8 * math.sqrt(rows) + 32) / max(df.count(), 1)
+    if share < 1:
+        df = df.filter(place < int((2 * share - 1) * 2.0**63))
+    return df.orderBy(place, *keys).limit(rows)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from asterion.functions.timeparse import utc_hour_start
 from asterion.operators.ranking import top_k_per_group
 
 LABELS = ["instance", "job", "object_id", "threat_level", "json_raw"]
@@ -81,7 +82,7 @@ def detection_rate(samples: DataFrame) -> DataFrame:
     counter = ["metric", "instance"]
     steps = valid(samples.filter(F.col("metric").isin(*COUNT_METRICS))) \
         .groupBy("metric", F.col("labels").getItem("instance").alias("instance"), "step_ts") \
-        .agg(F.max("value").alias("value")).withColumn("hour", F.date_trunc("hour", "step_ts"))
+        .agg(F.max("value").alias("value")).withColumn("hour", utc_hour_start(F.col("step_ts")))
     before = F.lag("value").over(Window.partitionBy(*counter, "hour").orderBy("step_ts"))
     hours = steps.withColumn("before", before).groupBy(*counter, "hour").agg(
         F.sum(F.when(F.col("before").isNotNull(), rise("value", "before")).otherwise(0.0)).alias("rises"),

@@ -61,7 +61,7 @@ def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "reason", F.col("msg_value").alias("payload"))
     out = scratch_path(spark, "validated-messages")
     judged.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select("partition", "offset", "status", "reason")
+    return spark.read.schema(judged.schema).parquet(out).select("partition", "offset", "status", "reason")
 
 
 def designation(spark: SparkSession, tables_dir: str) -> DataFrame:

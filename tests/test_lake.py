@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from asterion.operators import gauges, lake, reductions
+from asterion.operators import gauges, insights, lake, reductions
 from asterion.plans import lake as plans
 from asterion.schemas import LINES
 from reference_rules import committed_paths, lake_reason, parse_json_object, parse_time
@@ -249,3 +249,18 @@ def test_busiest_object_ignores_lines_without_designation(spark):
     rows += [("lake/_spark_metadata/0", 1, json.dumps({"path": f"file:///{DATA}", "action": "add"}))]
     objs = lake.object_lines(spark.createDataFrame(rows, LINES))
     assert [r["object_id"] for r in plans.busiest_object(objs).collect()] == ["B"]
+
+
+def test_long_periods_give_no_return(spark):
+    """Made-up records of three orbits that cross Earth's band; two come back only after the year 9999, or never."""
+    rows = [(name, "2025-03-01T00:00:00", 1.0, period, 1.2e11, 1.7e11) for name, period in (("near", 365.0), ("far", 1e18), ("never", float("inf")))]
+    recs = spark.createDataFrame(rows, "object_id string, timestamp string, min_distance_au double, orbital_period_days double, "
+                                 "periapsis_m double, apoapsis_m double")
+    recs = recs.selectExpr("*", "timestamp(timestamp) event_time", "'p' path", "1L line_no", "0D impact_probability", "'BAJO' threat_level")
+    assert [r.object_id for r in insights.likely_returns(recs).collect()] == ["near"]
+
+
+def test_patterns_match_the_whole_name(spark):
+    named = spark.createDataFrame([("A\n", "BAJO\n"), ("A", "BAJO")], "object_id string, threat_level string")
+    assert reductions.filter_objects(named, pattern="A").count() == 1
+    assert reductions.filter_levels(named, pattern="BAJO").count() == 1

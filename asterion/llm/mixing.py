@@ -93,9 +93,10 @@ def plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int =
         F.coalesce(F.max(F.when(F.col("reached") <= F.col("part"), F.col("reached"))), F.first("before")).alias("used"))
     ends = materialize(fits.select(
         F.col("source").alias("of"),
-        F.coalesce("fitting", F.shiftleft(F.col("slice").cast("long"), _SLICE_SHIFT) - 1).alias("last_draw"),
+        # Null if nothing fits in the lowest slice, which begins with the smallest draw that there is.
+        F.coalesce("fitting", F.try_subtract(F.shiftleft(F.col("slice").cast("long"), _SLICE_SHIFT), F.lit(1))).alias("last_draw"),
         (F.col("part") - F.col("used")).alias("gap")), "mix-ends")
-    left = sized.join(ends, sized["source"].eqNullSafe(F.col("of"))).filter(F.col("draw") > F.col("last_draw"))
+    left = sized.join(ends, sized["source"].eqNullSafe(F.col("of"))).filter(F.coalesce(F.col("draw") > F.col("last_draw"), F.lit(True)))
     off = F.abs(F.col("size") - F.col("gap"))
     closing = left.filter(off < F.col("gap")).groupBy("source").agg(
         F.min_by("draw", F.struct(off, "draw")).alias("closing_draw")).withColumnRenamed("source", "closes")

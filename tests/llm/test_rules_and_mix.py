@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from asterion.llm import mixing, quality_rules
 
@@ -65,6 +66,16 @@ def test_targets_and_taken_words(spark):
         assert all(r.taken <= 3 * r["size"] for r in own)
 
 
+def test_a_source_at_its_limit_may_hold_the_lowest_draws(spark):
+    low = [r.id for r in spark.range(300_000).filter(mixing.draw(F.col("id")) < -(2**63) + 2**52).collect()]
+    assert len(low) > 30
+    docs = spark.createDataFrame([(i, "w w w", "b") for i in low] + [(-i, "w " * 90, "a") for i in range(1, 200)],
+                                 "doc_id long, text string, source string")
+    rows = mixing.taken_words(docs).filter("source_size = target / 3").collect()
+    assert len(rows) == len(low) and all(r.taken == 9 for r in rows)
+    assert mixing.mix(docs).filter("source = 'b'").count() == 3 * len(low)
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert mixing.taken_words(odd_docs).count() == 10
     mixed = mixing.mix(odd_docs)

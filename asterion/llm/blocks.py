@@ -87,8 +87,31 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each data[start:end], equal for equal bytes wherever they stand."""
-    return run_hashes(_byte_values(fold_case)[data], starts, ends)
+    """A 64-bit hash of each data[start:end], equal for equal bytes wherever they stand.
+
+    Starts and ends ascend. Long data is hashed in pieces, so that only one byte of memory
+    per byte of text, and not dozens, depends on its length.
+    """
+    codes, hashes, done = _byte_values(fold_case), np.empty(len(starts), np.uint64), 0
+    while done < len(starts):
+        first = int(starts[done])
+        stop = max(done + 1, int(np.searchsorted(ends, first + BLOCK_BYTES, "right")))
+        if int(ends[stop - 1]) - first > BLOCK_BYTES:
+            hashes[done] = _long_hash(data[first : ends[done]], codes)
+        else:
+            hashes[done:stop] = run_hashes(codes[data[first : ends[stop - 1]]], starts[done:stop] - first, ends[done:stop] - first)
+        done = stop
+    return hashes
+
+
+def _long_hash(data: np.ndarray, codes: np.ndarray) -> np.uint64:
+    """The hash of one span of any length: the running sum and the power of its place are carried on."""
+    powers, total, place = _powers(2 * BLOCK_BYTES)[0], 0, 1
+    for start in range(0, len(data), BLOCK_BYTES):
+        values = codes[data[start : start + BLOCK_BYTES]]
+        total += place * int((values * powers[: len(values)]).sum(dtype=np.uint64))
+        place = place * pow(_BASE, len(values), 1 << 64) % (1 << 64)
+    return mix(np.array([(total + len(data)) % (1 << 64)], np.uint64))[0]
 
 
 @dataclass

@@ -5,10 +5,10 @@ that no neighbouring word extends. Runs count from `MIN_REPEATS` times their per
 `MIN_WORDS` words on. Their periods may be as long as a quarter of the text, so each octave
 of periods, from one power of two to the next, is searched at its own scale:
 
-1. A run contains a multiple of its octave's step from which two steps of words stand again
-   one period later. Hashes of two steps of words show all such places at once; where two
-   periods of an octave fit the same place, the text there has a shorter period still, and
-   neither counts. The rest of the text is done with.
+1. A run contains a multiple of its octave's step from which the words stand again one period
+   later, for two periods or more. Hashes of two steps of words show such places all at once;
+   where two periods of an octave fit the same place, the text there has a shorter period
+   still, and neither counts. The rest of the text is done with.
 2. Around the places that are left, the document is cut into overlapping tiles whose size
    grows with the octave. Tiles are rows of their own, so those of a very long document go
    to many tasks. In each, the Z-function at a place (how far the words from there agree with
@@ -38,7 +38,7 @@ MIN_REPEATS = 4
 #: A tile's inner part has so many words, or steps if that is more; each side has so many steps besides.
 TILE_WORDS = 4096
 TILE_STEPS = 8
-MARGIN_STEPS = 6
+MARGIN_STEPS = 8
 
 _RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
@@ -66,13 +66,16 @@ def places(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.nda
         inside = place + period + 2 * step <= offsets[row + 1]
         row, place, period = row[inside], place[inside], period[inside]
         _, which, fitting = np.unique(place, return_inverse=True, return_counts=True)
-        only = fitting[which] == 1
+        # From its first place on, a run goes on for `rest` words at least; the last two steps of them must stand again too.
+        rest = np.maximum(MIN_WORDS - period, (MIN_REPEATS - 1) * period) - step + 1
+        last = np.minimum(place + rest, len(double) - period) - 2 * step
+        only = (fitting[which] == 1) & (place + rest + period <= offsets[row + 1]) & (double[last] == double[last + period])
         yield step, rows[row[only]], (place - offsets[row])[only], period[only]
         windows, step, power = double, 2 * step, power * power % (1 << 64)
 
 
 def tiles(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each text's tiles: the text, the tile's first word, places in it with their periods, and its word hashes."""
+    """Each text's tiles: the text, the tile's first word, places in it with their periods, and its words as numbers."""
     for step, row, place, period in places(hashes, bounds):
         inner, margin = max(TILE_WORDS, TILE_STEPS * step), MARGIN_STEPS * step
         tile = place // inner
@@ -88,7 +91,8 @@ def tiles(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np
                 text = int(row[start])
                 low = max(0, int(tile[start]) * inner - margin)
                 high = min(int(bounds[text + 1] - bounds[text]), (int(tile[start]) + 1) * inner + margin)
-                yield text, low, place[start:end] - low, period[start:end], hashes[bounds[text] + low : bounds[text] + high]
+                words = np.unique(hashes[bounds[text] + low : bounds[text] + high], return_inverse=True)[1]
+                yield text, low, place[start:end] - low, period[start:end], words.astype(np.int32)
 
 
 def _agreeing(one: np.ndarray, other: np.ndarray) -> int:
@@ -166,7 +170,7 @@ def _solved(found: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for key, low, place, period, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found = fragments(np.frombuffer(words, np.uint64), np.frombuffer(place, np.int64), np.frombuffer(period, np.int64))
+                found = fragments(np.frombuffer(words, np.int32), np.frombuffer(place, np.int64), np.frombuffer(period, np.int64))
                 rows += [(key, period, low + start, low + end) for start, end, period in found]
             columns = np.array(rows, np.int64).reshape(-1, 4).T
             yield pa.record_batch([pa.array(column) for column in columns], ["key", "period", "start", "end"])

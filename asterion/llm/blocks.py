@@ -123,9 +123,10 @@ class Words:
     bounds: np.ndarray
 
 
-def words_of(block: Block) -> Words:
+def words_of(block: Block, gaps: np.ndarray = _SPACE) -> Words:
+    """The words of a block: runs of bytes for which `gaps`, with one value for each byte, is false."""
     inside = np.zeros(len(block.data) + 2, bool)
-    inside[1:-1] = ~_SPACE[block.data]
+    inside[1:-1] = ~gaps[block.data]
     opens = inside[1:] & ~inside[:-1]
     closes = inside[:-1] & ~inside[1:]
     cuts = block.offsets[1:-1]  # words of neighbouring rows may touch

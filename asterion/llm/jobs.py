@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterion.llm import (
-    bpe, fingerprints, language, licences, likelihood, mixing, quality_model, repeated_lines, similar,
+    bpe, fingerprints, language, licences, likelihood, mixing, quality_model, ranked_search, repeated_lines, similar,
 )
 from asterion.llm import quality_rules as rules
 from asterion.session import table_path
@@ -80,3 +80,8 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licences.scan(_documents(spark, tables_dir))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return ranked_search.search(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterion.llm import (
-    bpe, fingerprints, language, licences, likelihood, mixing, quality_model, ranked_search, repeated_lines, similar,
+    bpe, fingerprints, language, licences, likelihood, mixing, near_vectors, quality_model, ranked_search,
+    repeated_lines, similar,
 )
 from asterion.llm import quality_rules as rules
 from asterion.session import table_path
@@ -85,3 +86,8 @@ def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best documents for every benchmark item."""
     return ranked_search.search(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
+def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's near duplicates and the group that they form."""
+    return near_vectors.near_duplicates(read_table(spark, table_path(tables_dir, "embeddings")))

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterion.functions.labels import MEASURE_SUFFIXES, series_label
+from asterion.functions.timeparse import parse_utc_timestamp
+from asterion.operators.lake import zero_if_missing
 from asterion.operators.ranking import top_k
 from asterion.operators.reductions import (distinct_records, filter_levels, latest_series, max_by_object,
                                            threat_counts)
+from asterion.schemas import ENRICHED_COLUMNS, SERIES_MEASURES
 
 # Gauge names: the unlabelled counts, and the per-series last values.
 COUNT_GAUGES = {
@@ -67,6 +70,35 @@ def metric_samples(records: DataFrame) -> DataFrame:
             .unionByName(info_gauges(distinct_records(records))))
 
 
+# Two independent hashes of a record's text: state that tells records apart needs 16 bytes for each, however long they are.
+INFO_DIGEST = ["digest_a", "digest_b"]
+
+
+def latest_measures(records: DataFrame) -> DataFrame:
+    """Per series the value of each measure in its latest record; among equally late ones the largest.
+
+    Unlike ``reductions.latest_series`` this needs no place in a file, so the order in which
+    a lake was written doesn't matter.  A missing measure counts as 0.
+    """
+    at = parse_utc_timestamp(F.col("timestamp"))
+    last = records.groupBy("object_id", "threat_level").agg(*(
+        F.max(F.struct(at.alias("at"), zero_if_missing(F.col(m)).alias("value"))).alias(m) for m in SERIES_MEASURES))
+    return last.select("object_id", "threat_level", *(F.col(m).getField("value").alias(m) for m in SERIES_MEASURES))
+
+
+def info_of_records(records: DataFrame) -> DataFrame:
+    """Each record's object and JSON text, with the text's digest."""
+    info = records.select("object_id", F.to_json(F.struct(*ENRICHED_COLUMNS)).alias("json_raw"))
+    return info.withColumns({name: F.xxhash64(F.lit(name), "json_raw") for name in INFO_DIGEST})
+
+
+def record_gauges(records: DataFrame) -> DataFrame:
+    """All ten gauges of enriched records, whatever order they were written in."""
+    return (count_gauges(records)
+            .unionByName(series_gauges(latest_measures(records)))
+            .unionByName(info_gauges(info_of_records(records).dropDuplicates(INFO_DIGEST))))
+
+
 def stack(frames: dict[str, DataFrame], value: str = "value") -> DataFrame:
     """Several single-valued results combined into one labelled ``(series, value)`` result."""
     parts = [df.select(F.lit(label).alias("series"), F.col(value).cast("double").alias("value"))

@@ -49,6 +49,14 @@ def read_topic_table(spark: SparkSession, path: str, topic: str = RAW_TOPIC) ->
     return spread(only_topic(spark.read.schema(KAFKA_SOURCE).parquet(path), topic))
 
 
+def read_topic_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet export of a topic as a stream, in the Kafka source's schema.
+
+    ``path`` may be one file, or a folder to which files are added.
+    """
+    return spark.readStream.schema(KAFKA_SOURCE).parquet(f"{path}*")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode and judge each message's payload.
 

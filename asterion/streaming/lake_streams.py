@@ -58,14 +58,45 @@ def read_newest_version(spark: SparkSession, table: str) -> DataFrame:
     return versions.join(F.broadcast(newest), F.col(VERSION) == F.col("_newest"), "left_semi").drop(VERSION)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The newest row per key across all batches' changes."""
-    changes = spark.read.parquet(table)
+# Each so many batches, the changes so far are merged into one snapshot of the whole table.
+SNAPSHOT_EVERY = 16
+
+
+def _current(spark: SparkSession, table: str, keys: list[str], batch_id: int) -> DataFrame:
+    """The newest row per key after a batch: the last snapshot before it and the changes since.
+
+    Snapshots stand at known batches, so however long the stream has run, this reads one
+    snapshot and at most ``SNAPSHOT_EVERY`` batches of changes.
+    """
+    since = batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    changes = spark.read.option("basePath", f"{table}/changes").parquet(
+        *(_version_path(f"{table}/changes", n) for n in range(since, batch_id + 1)))
+    if since:
+        snapshot = spark.read.parquet(_version_path(f"{table}/snapshots", since - 1)).withColumn(VERSION, F.lit(-1))
+        changes = changes.unionByName(snapshot)
     cols = [c for c in changes.columns if c not in keys + [VERSION]]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("_row"))
     return newest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in cols])
 
 
+def _upsert(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A sink for changed rows.  A replayed batch writes its own folders again, with the same rows."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_version_path(f"{table}/changes", batch_id))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            current = _current(batch.sparkSession, table, keys, batch_id)
+            current.write.mode("overwrite").parquet(_version_path(f"{table}/snapshots", batch_id))
+    return write
+
+
+def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The newest row per key of a table that a stream keeps current."""
+    newest = spark.read.parquet(f"{table}/changes").agg(F.max(VERSION)).first()[0]
+    if newest is None:  # every batch so far was empty
+        return spark.read.parquet(f"{table}/changes").drop(VERSION)
+    return _current(spark, table, keys, newest)
+
+
 # --- counts ----------------------------------------------------------------------------------
 
 def count_metrics(recs: DataFrame) -> DataFrame:
@@ -76,8 +107,18 @@ def count_metrics(recs: DataFrame) -> DataFrame:
 
 def start_threat_counts(lines: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep the total and per-level counts current (complete output each trigger)."""
-    return _start(count_metrics(records(lines)), "complete", _writer(table), checkpoint, trigger)
+    """Keep the total and per-level counts current (complete output each trigger).
+
+    Counts of zero are there from the start, before the lake has any record.
+    """
+    return _start_counts(count_metrics(records(lines)), table, checkpoint, trigger)
+
+
+def _start_counts(counts: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    zeros = [(metric, 0) for metric in gauges.COUNT_GAUGES]
+    none = counts.sparkSession.createDataFrame(zeros, "metric string, value bigint")
+    none.coalesce(1).write.mode("overwrite").parquet(_version_path(table, -1))
+    return _start(counts, "complete", _writer(table), checkpoint, trigger)
 
 
 # --- last values per series ------------------------------------------------------------------
@@ -90,7 +131,7 @@ def latest_values(recs: DataFrame) -> DataFrame:
 def start_latest_series(lines: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Upsert each trigger's changed series into ``table``."""
-    return _start(latest_values(records(lines)), "update", _writer(table), checkpoint, trigger)
+    return _start(latest_values(records(lines)), "update", _upsert(table, reductions.SERIES_KEYS), checkpoint, trigger)
 
 
 def read_latest_series(spark: SparkSession, table: str) -> DataFrame:
@@ -101,12 +142,11 @@ def read_latest_series(spark: SparkSession, table: str) -> DataFrame:
 def start_top_risk(lines: DataFrame, snapshot_table: str, top_table: str, checkpoint: str,
                    k: int = 50, trigger: dict | None = None) -> StreamingQuery:
     """Upsert changed series, then overwrite the top-k table from the whole snapshot."""
-    upsert = _writer(snapshot_table)
+    upsert = _upsert(snapshot_table, reductions.SERIES_KEYS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
-        spark = batch.sparkSession
-        top = gauges.top_risk(read_latest_series(spark, snapshot_table), k)
+        top = gauges.top_risk(_current(batch.sparkSession, snapshot_table, reductions.SERIES_KEYS, batch_id), k)
         top.write.mode("overwrite").parquet(_version_path(top_table, batch_id))
 
     return _start(latest_values(records(lines)), "update", sink, checkpoint, trigger)
@@ -123,6 +163,19 @@ def start_distinct_records(lines: DataFrame, table: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def start_record_gauges(records: DataFrame, root: str, checkpoints: str,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """The gauges of a lake read as a stream of its own records, each part its own query."""
+    info = gauges.info_of_records(records).dropDuplicates(gauges.INFO_DIGEST).drop(*gauges.INFO_DIGEST)
+    return [
+        _start_counts(count_metrics(records), f"{root}/counts", f"{checkpoints}/counts", trigger),
+        _start(gauges.latest_measures(records), "update", _upsert(f"{root}/series", reductions.SERIES_KEYS),
+               f"{checkpoints}/series", trigger),
+        info.writeStream.format("parquet").outputMode("append").option("path", f"{root}/info")
+            .option("checkpointLocation", f"{checkpoints}/info").trigger(**(trigger or {"availableNow": True})).start(),
+    ]
+
+
 def start_gauge_export(lines: DataFrame, root: str, checkpoints: str,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """The full gauge set: counts, last values and distinct records, each its own query."""

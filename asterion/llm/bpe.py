@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
 
+#: Token ids leave a task in batches of about so many.
+BATCH_TOKENS = 1 << 20
+
+
 class _Remembered(dict):
     """A dictionary that works out missing entries."""
 
@@ -187,9 +192,16 @@ def with_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _ready(shared.value)
         for batch in batches:
-            ids = [[int(token) for token in found.split(",")] if found else [] for found in map(coder.encode, _texts(batch))]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("source"), pa.array(ids, pa.list_(pa.int32()))],
-                                  ["doc_id", "source", "tokens"])
+            start, held, size = 0, [], 0
+            for row, text in enumerate(_texts(batch), 1):
+                held.append(np.fromstring(coder.encode(text), np.int32, sep=","))
+                size += len(held[-1])
+                if size > BATCH_TOKENS or row == batch.num_rows:
+                    offsets = pa.array(np.cumsum([0, *map(len, held)]), pa.int32())
+                    own = batch.slice(start, len(held))
+                    yield pa.record_batch([own.column("doc_id"), own.column("source"),
+                                           pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(held)))], ["doc_id", "source", "tokens"])
+                    start, held, size = row, [], 0
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(

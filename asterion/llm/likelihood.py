@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 from asterion.llm.blocks import Block, mix, span_hashes, text_blocks, words_of
 from asterion.session import materialize
 
-GROUPS = 64
-IN_GROUP = 64
+GROUPS = IN_GROUP = 64
 FREQUENT = 3072
 UNSEEN = 1
 WIDTH = 16
@@ -42,6 +41,10 @@ BATCH = 4096
 RATE = 0.5
 _OUTSIDE = GROUPS * IN_GROUP
 
+#: So many words are worked on at once, so that their numbers stay in the processor's cache.
+IN_CACHE = 512
+_ONES = np.ones(GROUPS, np.float32)
+
 Weights = dict[str, np.ndarray]
 
 
@@ -120,31 +123,58 @@ def fresh_weights(seed: int = 11) -> Weights:
     return weights | {"b": np.zeros(GROUPS + IN_GROUP, np.float32), "given": np.zeros((GROUPS, IN_GROUP), np.float32)}
 
 
-def _forward(weights: Weights, around: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hidden layer, the probabilities of groups and of places in the word's group, and the word's log-probability."""
-    hidden = np.tanh(sum(weights[f"e{i}"][around[:, i]] for i in range(len(OFFSETS))))
-    raw = hidden @ weights["w"] + weights["b"]
-    group, place, every = ids // IN_GROUP, ids % IN_GROUP, np.arange(len(ids))
-    raw[:, GROUPS:] += weights["given"][group]
-    first, second = np.exp(raw[:, :GROUPS].clip(-30, 30)), np.exp(raw[:, GROUPS:].clip(-30, 30))
-    first /= first.sum(1, keepdims=True)
-    second /= second.sum(1, keepdims=True)
-    return hidden, first, second, np.log(first[every, group]) + np.log(second[every, place])
+def _raised(weights: Weights, around: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hidden layer, and for each group and for each place in the word's group a number in proportion to its probability."""
+    hidden = weights["e0"].take(around[:, 0], 0)
+    for i in range(1, len(OFFSETS)):
+        hidden += weights[f"e{i}"].take(around[:, i], 0)
+    np.tanh(hidden, out=hidden)
+    first = hidden @ weights["w"][:, :GROUPS]
+    first += weights["b"][:GROUPS]
+    second = hidden @ weights["w"][:, GROUPS:]
+    second += (weights["given"] + weights["b"][GROUPS:]).take(group, 0)
+    for raw in (first, second):
+        if max(raw.max(), -raw.min()) > 30:
+            np.clip(raw, -30, 30, out=raw)
+        np.exp(raw, out=raw)
+    return hidden, first, second
+
+
+def log_probabilities(weights: Weights, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's probability, given the words around it."""
+    found = [np.zeros(0, np.float32)]
+    for start in range(0, len(ids), IN_CACHE):
+        own = ids[start : start + IN_CACHE]
+        group, every = own // IN_GROUP, np.arange(len(own))
+        _, first, second = _raised(weights, around[start : start + IN_CACHE], group)
+        found.append(np.log(first[every, group] / (first @ _ONES)) + np.log(second[every, own % IN_GROUP] / (second @ _ONES)))
+    return np.concatenate(found)
 
 
 def descend(weights: Weights, squares: Weights, around: np.ndarray, ids: np.ndarray) -> None:
     """One step of Adagrad on the mean negative log-probability of some words."""
-    hidden, first, second, _ = _forward(weights, around, ids)
-    group, every = ids // IN_GROUP, np.arange(len(ids))
-    first[every, group] -= 1
-    second[every, ids % IN_GROUP] -= 1
-    off = np.concatenate([first, second], 1) / np.float32(len(ids))
-    chosen = np.zeros((GROUPS, len(ids)), np.float32)
-    chosen[group, every] = 1
-    slopes = {"w": hidden.T @ off, "b": off.sum(0), "given": chosen @ off[:, GROUPS:]}
-    inner = (off @ weights["w"].T) * (1 - hidden * hidden)
+    slopes = {name: np.zeros_like(weights[name]) for name in ("w", "b", "given")}
+    inner = np.empty((WIDTH, len(ids)))
+    for start in range(0, len(ids), IN_CACHE):
+        own = ids[start : start + IN_CACHE]
+        group, every = own // IN_GROUP, np.arange(len(own))
+        hidden, first, second = _raised(weights, around[start : start + IN_CACHE], group)
+        for off, right in ((first, group), (second, own % IN_GROUP)):
+            off *= (1 / (len(ids) * (off @ _ONES)))[:, None]
+            off[every, right] -= np.float32(1 / len(ids))
+        chosen = np.zeros((GROUPS, len(own)), np.float32)
+        chosen[group, every] = 1
+        of_places = chosen @ second
+        slopes["w"][:, :GROUPS] += hidden.T @ first
+        slopes["w"][:, GROUPS:] += hidden.T @ second
+        slopes["b"][:GROUPS] += _ONES[:1].repeat(len(own)) @ first
+        slopes["b"][GROUPS:] += of_places.sum(0)
+        slopes["given"] += of_places
+        back = first @ weights["w"][:, :GROUPS].T + second @ weights["w"][:, GROUPS:].T
+        inner[:, start : start + IN_CACHE] = (back * (1 - hidden * hidden)).T
     for i in range(len(OFFSETS)):
-        slopes[f"e{i}"] = np.stack([np.bincount(around[:, i], inner[:, d], _OUTSIDE + 1) for d in range(WIDTH)], 1).astype(np.float32)
+        places = np.ascontiguousarray(around[:, i])
+        slopes[f"e{i}"] = np.stack([np.bincount(places, row, _OUTSIDE + 1) for row in inner], 1).astype(np.float32)
     for name, slope in slopes.items():
         squares[name] += slope * slope
         weights[name] -= np.float32(RATE) * slope / (np.sqrt(squares[name]) + np.float32(1e-3))
@@ -210,8 +240,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: W
                 ranks = known.ranks(words)
                 ids = _spread(ranks)
                 around = contexts(ids, bounds)
-                logs = np.concatenate([np.zeros(0), *(
-                    _forward(network, around[at : at + BATCH], ids[at : at + BATCH])[3] for at in range(0, len(ids), BATCH))])
+                logs = log_probabilities(network, around, ids).astype(np.float64)
                 rare = np.flatnonzero(ranks >= FREQUENT)
                 logs[rare] -= log_totals[ranks[rare] - FREQUENT]
                 total = np.concatenate(([0.0], np.cumsum(logs)))

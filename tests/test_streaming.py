@@ -9,7 +9,7 @@ from asterion.plans import ingest as ingest_plans
 from asterion.plans import lake as lake_plans
 from asterion.schemas import KAFKA_SOURCE, LINES
 from asterion.sources import lakefiles
-from asterion.streaming import enrichment, lake_streams
+from asterion.streaming import enrichment, lake_streams, relay
 
 
 def _arrivals(df, folder, groups):
@@ -98,3 +98,16 @@ def test_landing_files_read_with_line_numbers(spark, scratch):
          .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 4
+
+
+def test_relay_goes_on_where_it_stopped(spark, small_dir, scratch):
+    lines = spark.read.schema(LINES).parquet(f"{small_dir}/obs_files.parquet").withColumn("g", F.pmod(F.hash("path"), F.lit(4)))
+    for part in (lines.filter("g < 2"), lines.filter("g >= 2")):
+        part.repartition("g").write.mode("append").partitionBy("g").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(LINES).option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        messages, skipped = relay.split_sendable(stream)
+        enrichment.run_to_end(relay.start_relay(messages, skipped, f"{scratch}/skipped", f"{scratch}/ck", outbox=f"{scratch}/out"))
+    sent, batch = spark.read.parquet(f"{scratch}/out"), ingest_plans.publish_observations(spark, small_dir)
+    assert sent.count() == batch.count() > 200 and not sent.exceptAll(batch).count()
+    left_out = spark.read.parquet(f"{scratch}/skipped")
+    assert left_out.count() == lines.count() - sent.count() and not left_out.filter("path is null or line_no is null").count()

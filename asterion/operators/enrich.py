@@ -33,7 +33,7 @@ class Model:
     jitter: float
 
 
-# The reference demo: every object at 1e6 km, own-mass Kepler period, five
+# The demo: every object at 1e6 km, own-mass Kepler period, five
 # jittered copies and seeded random risk.
 DEMO = Model("demo", physics.DEMO_DISTANCE_KM, None, True, 5, 0.01)
 # Real distances, the Sun's gravity and the deterministic impact score.

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterion.llm.blocks import text_blocks
+from asterion.operators.rows import hashed_sample
 
 HIDDEN = 8
 STEPS = 64
@@ -133,9 +134,9 @@ def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, epochs: int
     """
     text = letters_only(F.col("text"))
     place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("letters") - SAMPLE_CHARACTERS, F.lit(1))).cast("int")
-    chosen = labelled.filter("lang is not null").select("doc_id", "lang", text.alias("letters")).filter("letters != ''") \
-        .select("lang", F.substring("letters", place + 1, F.lit(SAMPLE_CHARACTERS)).alias("letters"),
-                F.xxhash64("doc_id").alias("draw"), "doc_id").orderBy("draw", "doc_id").limit(documents).collect()
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
+    chosen = hashed_sample(usable, ["doc_id"], documents).select("doc_id", "lang", text.alias("letters")) \
+        .select("lang", F.substring("letters", place + 1, F.lit(SAMPLE_CHARACTERS)).alias("letters")).collect()
     if not chosen:
         return None
     languages = sorted({row.lang for row in chosen})

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterion.llm.blocks import Block, row_shingles, span_hashes, text_blocks, words_of
+from asterion.operators.rows import hashed_sample
 from asterion.session import materialize
 
 TRAINING_DOCUMENTS = 50_000
@@ -130,8 +131,8 @@ def described(docs: DataFrame) -> DataFrame:
 
 def learn(described_docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Forest | None:
     """A forest from at most `documents` labelled rows, chosen by a hash of the id. `labels` holds doc_id and quality."""
-    chosen = described_docs.join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).select("statistics", "quality").toArrow()
+    labelled = described_docs.join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
+    chosen = hashed_sample(labelled, ["doc_id"], documents).select("statistics", "quality").toArrow()
     if not chosen.num_rows:
         return None
     rows = np.stack(chosen["statistics"].to_numpy())

@@ -1,10 +1,10 @@
 """Join documents whose word shingles have a Jaccard similarity of 0.75 or more.
 
-The shingles of all documents have one order, in which those that seem frequent come last.
-Two similar documents then share one of the first few shingles of that order. A document
-whose first shingles are frequent ones, and so would meet many others, gets a longer prefix
-instead, and must share as many more of them with another before the two are compared: with
-n more shingles in the prefix, similar documents share at least n more.
+The shingles of all documents have one order, by how frequent they seem. Two similar documents
+then share one of the first few shingles of that order. With n more shingles in its prefix, a
+document shares at least n more with a similar one, so others that share fewer need no
+comparison. Each document's prefix has the length for which the rows at which it meets others
+and the comparisons that these lead to are estimated to cost least.
 
 Equal sets are handled once. In groups of near copies every member is first compared with
 one leader of the group, large groups go on with further leaders for a few turns, and only
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Shingles are counted in this many cells; four bytes each, whatever the corpus.
 CELLS = 1 << 20
+#: What it costs to compare two documents, in rows of a meeting point: most are ruled out by their outlines.
+COMPARISON = 1.0
 #: Where this many sets meet, leaders are drawn for further turns, and so many for each set.
 CROWD = 64
 TURNS = 3
@@ -71,11 +73,15 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
 
 
-def frequency_ranks(docs: DataFrame) -> np.ndarray:
-    """For each cell of shingles how far its count lies above what chance gives: 0 for most, then by powers of two.
+def frequencies(docs: DataFrame) -> np.ndarray:
+    """For each cell of shingles how far its count lies above the median one; below zero for half of them.
 
-    Counts cover all documents. They only set the order of shingles and the length of
-    prefixes; whether two documents are linked does not depend on them.
+    Counts cover all documents. A cell holds many shingles, and its count differs from the
+    median by about the square root of that by chance, so a shingle that is more frequent than
+    this root comes late in nearly every document. As both the root squared and the corpus grow
+    alike, the pairs that less frequent ones lead to grow with the corpus, not with its square.
+    Counts only set the order of shingles and the length of prefixes; whether two documents are
+    linked does not depend on them.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,9 +94,7 @@ def frequency_ranks(docs: DataFrame) -> np.ndarray:
     parts = docs.select("text").mapInArrow(counted, "counts binary").rdd.map(
         lambda row: np.frombuffer(row[0], np.uint32).astype(np.int64))
     counts = parts.treeReduce(np.add, depth=3) if parts.getNumPartitions() else np.zeros(CELLS, np.int64)
-    usual = float(np.median(counts))
-    excess = (counts - usual) / (6 * np.sqrt(usual) + 6)
-    return np.ceil(np.log2(np.maximum(excess, 1)) + (excess > 1)).astype(np.uint8)
+    return np.clip(counts - int(np.median(counts)), -(1 << 31), (1 << 31) - 1).astype(np.int32)
 
 
 def _gathered(sets: Iterator[np.ndarray], at_least: int = 1 << 20) -> Iterator[np.ndarray]:
@@ -105,22 +109,24 @@ def _gathered(sets: Iterator[np.ndarray], at_least: int = 1 << 20) -> Iterator[n
         yield np.concatenate(held)
 
 
-def prefix(shingles: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
+def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
     """The shingles to meet others by, in order, and how many of them must be shared.
 
-    If frequent shingles are among those that would do, more are taken, and as many more must
-    be shared: one for every fifty that the document has, and one at least.
+    The shortest prefix needs one shared shingle, and each further shingle one more. If the
+    shingles of a prefix stand in m places elsewhere, no more than m / n documents share n.
     """
     size = len(shingles)
     least_common = -(-PERCENT * size // 100)
-    rank = ranks[_cell(shingles)]
-    order = np.lexsort((shingles, rank)) if rank.any() else np.arange(size)
-    length = size - least_common + 1
-    more = min(1 + size // 50, least_common - 1) if rank[order[:length]].any() else 0
-    return shingles[order[: length + more]], 1 + more
+    elsewhere = counts[_cell(shingles)]
+    order = np.argsort(elsewhere, kind="stable")
+    shortest = size - least_common + 1
+    met = np.cumsum(np.maximum(elsewhere[order], 0), dtype=np.int64)[shortest - 1 :]
+    shared = np.arange(1, least_common + 1)
+    needed = int(np.argmin(shared + met * (1 + COMPARISON / shared))) + 1
+    return shingles[order[: shortest + needed - 1]], needed
 
 
-def _meeting_points(docs: DataFrame, ranks) -> DataFrame:
+def _meeting_points(docs: DataFrame, counts) -> DataFrame:
     """The prefix shingles that at least two different sets have, each with those sets.
 
     `after` is how many of the set's shingles come later in the order.
@@ -131,7 +137,7 @@ def _meeting_points(docs: DataFrame, ranks) -> DataFrame:
             tokens, owners, after = [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 if len(shingles):
-                    tokens.append(prefix(shingles, ranks.value)[0].astype(np.int64))
+                    tokens.append(prefix(shingles, counts.value)[0].astype(np.int64))
                     owners.append(np.full(len(tokens[-1]), _set_id(shingles), np.int64))
                     after.append(len(shingles) - 1 - np.arange(len(tokens[-1]), dtype=np.int32))
             if tokens:
@@ -160,7 +166,7 @@ def most_common(one: bytes, other: bytes, sizes: int) -> int:
     return (sizes - (int.from_bytes(short) ^ int.from_bytes(long)).bit_count()) // 2
 
 
-def _about(docs: DataFrame, ranks) -> DataFrame:
+def _about(docs: DataFrame, counts) -> DataFrame:
     """Per set its size, what `prefix` says of it, and its text; `docs` holds one document of each set."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +175,7 @@ def _about(docs: DataFrame, ranks) -> DataFrame:
             for set_id, shingles in zip(batch.column("set_id").to_pylist(), shingle_sets(batch.column("text")), strict=True):
                 own.append(len(shingles) > 0 and _set_id(shingles) == set_id)  # not so for other rows with the same id
                 if own[-1]:
-                    _, needed = prefix(shingles, ranks.value)
+                    _, needed = prefix(shingles, counts.value)
                     rows.append((len(shingles), needed))
                     outlines.append(outline(shingles))
             kept = batch.filter(pa.array(own, pa.bool_()))
@@ -319,11 +325,11 @@ def groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     described = materialize(_described(docs), "shingle-sets")
-    ranks = spark.sparkContext.broadcast(frequency_ranks(docs))
-    points = materialize(_meeting_points(docs, ranks), "meeting-points")
+    counts = spark.sparkContext.broadcast(frequencies(docs))
+    points = materialize(_meeting_points(docs, counts), "meeting-points")
     holders = described.join(points.select("set_id").distinct(), "set_id", "left_semi") \
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(_about(docs.join(holders, "doc_id"), ranks), "sets")
+    sets = materialize(_about(docs.join(holders, "doc_id"), counts), "sets")
     about = sets.drop("text", "outline").distinct()
     labels = about.select("set_id", F.col("set_id").alias("component"))
     in_order = Window.partitionBy("set_id").orderBy(F.desc("after"))

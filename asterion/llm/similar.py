@@ -78,8 +78,8 @@ def frequencies(docs: DataFrame) -> np.ndarray:
 
     Counts cover all documents. A cell holds many shingles, and its count differs from the
     median by about the square root of that by chance, so a shingle that is more frequent than
-    this root comes late in nearly every document. As both the root squared and the corpus grow
-    alike, the pairs that less frequent ones lead to grow with the corpus, not with its square.
+    this root comes late in nearly every document. The square of this root grows like the corpus,
+    and so do the pairs that a less frequent shingle leads to.
     Counts only set the order of shingles and the length of prefixes; whether two documents are
     linked does not depend on them.
     """

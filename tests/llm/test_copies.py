@@ -52,6 +52,25 @@ def test_outlines_never_hide_common_shingles():
         assert common <= bound and (common or bound < 0.7 * size or size < 9)
 
 
+def test_prefixes_share_as_many_shingles_as_they_need():
+    """Made-up pairs of similar sets: of rare shingles, of uneven ones, and of frequent ones only, as in a crowd of copies."""
+    draw = np.random.default_rng(11)
+    lengths = set()
+    for least, spread in ((0, 0), (-400, 400), (400, 40)):
+        counts = (least + draw.random(similar.CELLS) * 2 * spread).astype(np.int32)
+        for size in (1, 2, 5, 40, 300):
+            for edits in {0, size // 20, size // 8}:
+                pool = np.unique(draw.integers(0, 1 << 63, size + edits, dtype=np.uint64))
+                draw.shuffle(pool)
+                one, other = np.sort(pool[:size]), np.sort(pool[edits:])
+                common = len(np.intersect1d(one, other))
+                if 100 * common >= similar.PERCENT * (2 * size - common):
+                    (a, of_a), (b, of_b) = similar.prefix(one, counts), similar.prefix(other, counts)
+                    assert len(np.intersect1d(a, b)) >= min(of_a, of_b)
+                    lengths.add(of_a)
+    assert min(lengths) == 1 and max(lengths) > 3
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = similar.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns and {row.doc_id for row in kept.collect()} == {1, 2, 3, 4, 6, 7, 8, 9}
@@ -84,6 +103,16 @@ def shared_runs(spark):
     return spark.createDataFrame([(i, "\n".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
 
 
+def test_smallest_line_of_each_window():
+    draw = np.random.default_rng(3)
+    hashes = draw.integers(0, 6, 40, dtype=np.uint64)  # few values, so that many lines tie
+    starts = np.sort(draw.integers(0, 40, 60))
+    ends = np.minimum(starts + draw.integers(1, 9, 60), 40)
+    found = repeated_lines.smallest_lines(hashes, starts, ends)
+    assert found.tolist() == [min(range(a, b), key=lambda i: (hashes[i], -i)) for a, b in zip(starts, ends, strict=True)]
+    assert not len(repeated_lines.smallest_lines(hashes[:0], starts[:0], ends[:0]))
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "documents", "shared_runs"])
 def test_repeated_lines(spark, table, request):
     docs = shared_runs(spark) if table == "shared_runs" else request.getfixturevalue(table)

@@ -6,7 +6,7 @@ Windows begin and end with their text, so what is found in it does not depend on
 A notice that stands whole in a text lies whole in some window, of whose shingles it makes up
 at least a third, so one of the bands is equal with a probability above 0.9999. The windows
 that a template is retrieved for are then compared with it exactly: a match holds at least
-`CONTAINED` percent of the template's shingles.
+`CONTAINED` percent of the template's shingles, and one with the version if the template names one.
 
 Licences share much of their wording. Where templates match at overlapping places, the one
 with the most shingles in the text stands for them, and of equal ones the one of which the
@@ -18,6 +18,7 @@ one with fewer than five words, has no notice, and documents without notices hav
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -55,10 +56,17 @@ _AS_IS = ("Unless required by applicable law or agreed to in writing, software d
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     """The notices of a GNU licence: a sentence that names it, and what the licence says to put into each file."""
-    return (f"This work is licensed under the GNU {name}, version {version}", f"Licensed under the GNU {name} v{version}",
+    return (f"This work is licensed under the GNU {name}, version {version}", f"Licensed under the GNU {name}, version {version}",
+            f"Licensed under the GNU {name} v{version}",
             _GNU.format(work="program", name=name, version=version), _GNU_ONLY.format(name=name, version=version))
 
 
+def _gnu_of_any_version(name: str) -> tuple[str, ...]:
+    """Notices without a version, or with one that has no templates: the licence then leaves the choice of version open."""
+    return (f"Licensed under the GNU {name}",
+            f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation")
+
+
 def _creative_commons() -> dict[str, tuple[str, ...]]:
     kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
              "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
@@ -92,6 +100,9 @@ TEMPLATES = {
     # The first sentence is common to both; alone it grants no less than the licence with fewer conditions.
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", _BSD, f"{_BSD}{_BSD_CONDITIONS}THIS SOFTWARE IS PROVIDED BY"),
     "BSD-3-Clause": ("Licensed under the BSD 3-Clause License", _BSD_NAMES, f"{_BSD}{_BSD_CONDITIONS}3. {_BSD_NAMES}"),
+    "GPL-1.0-or-later": _gnu_of_any_version("General Public License"),
+    "LGPL-2.0-or-later": _gnu_of_any_version("Lesser General Public License"),
+    "AGPL-1.0-or-later": _gnu_of_any_version("Affero General Public License"),
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),
     "LGPL-2.1": (*_gnu("Lesser General Public License", "2.1"),
@@ -137,22 +148,32 @@ def _band(shingles: np.ndarray, band: int) -> np.ndarray:
     return mix(shingles + np.uint64(band + 1)) if band % 2 else shingles * np.uint64(2 * band + 0x9E3779B97F4A7C15)
 
 
+def _with_version(plain: str) -> list[int]:
+    """The shingles of a template that hold the whole of a version that it names, by their first words."""
+    found = []
+    for version in re.finditer(r"(?:\bversion |\bv ?)(\d+(?: \d+)*)\b", plain):
+        first, last = plain.count(" ", 0, version.start(1)), plain.count(" ", 0, version.end(1))
+        found += range(max(0, last - SHINGLE_WORDS + 1), first + 1)
+    return found
+
+
 class Templates:
-    """Templates by window length, each with its shingles and its smallest value in every band."""
+    """Templates by window length, each with its shingles, its smallest value in every band, and the shingles with its version."""
 
     def __init__(self, notices: Mapping[str, tuple[str, ...]]):
-        import re
-        self.by_step: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
+        self.by_step: dict[int, list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]] = {}
         for name, texts in notices.items():
             for text in texts:
-                plain = re.sub(r"[\W_]+", " ", text.lower())
+                plain = re.sub(r"[\W_]+", " ", text.lower()).strip()
                 block = next(text_blocks(pa.array([plain])))
                 words = words_of(block)
-                found = np.unique(shingle_hashes(span_hashes(block.data, words.starts, words.ends), SHINGLE_WORDS))
+                in_order = shingle_hashes(span_hashes(block.data, words.starts, words.ends), SHINGLE_WORDS)
+                found = np.unique(in_order)
                 if len(found):
                     smallest = np.array([_band(found, band).min() for band in range(BANDS)])
                     step = 1 << max(0, len(found).bit_length() - 1)
-                    self.by_step.setdefault(step, []).append((name, found, smallest))
+                    version = in_order[[at for at in _with_version(plain) if at < len(in_order)]]
+                    self.by_step.setdefault(step, []).append((name, found, smallest, version))
 
 
 def _tightest(places: np.ndarray, values: np.ndarray) -> tuple[int, int]:
@@ -186,9 +207,9 @@ def matches(shingles: np.ndarray, bounds: np.ndarray, templates: Templates) -> I
             values = _band(shingles, band)
             lowest = np.minimum.reduceat(values, starts) if step > 1 else values
             marked = np.zeros(1 << 14, bool)  # one look at each window for all templates
-            marked[[int(smallest[band]) & 0x3FFF for _, _, smallest in known]] = True
+            marked[[int(smallest[band]) & 0x3FFF for _, _, smallest, _ in known]] = True
             hits = np.flatnonzero(marked[(lowest & np.uint64(0x3FFF)).astype(np.int64)])
-            for place, (_, _, smallest) in enumerate(known):
+            for place, (_, _, smallest, _) in enumerate(known):
                 # A window has the template's value if one of its steps has, and none has a smaller one.
                 for at in hits[lowest[hits] == smallest[band]].tolist():
                     text = int(row[at])
@@ -196,10 +217,10 @@ def matches(shingles: np.ndarray, bounds: np.ndarray, templates: Templates) -> I
                         if lowest[start : min(start + 3, int(ends[text]))].min() == smallest[band]:
                             retrieved.add((text, int(starts[start]), min(int(starts[start]) + 3 * step, int(bounds[text + 1])), step, place))
     for text, start, end, step, place in sorted(retrieved):
-        name, template, _ = templates.by_step[step][place]
+        name, template, _, version = templates.by_step[step][place]
         common = start + np.flatnonzero(np.isin(shingles[start:end], template))
         held = len(np.unique(shingles[common]))
-        if 100 * held >= CONTAINED * len(template):
+        if 100 * held >= CONTAINED * len(template) and (not len(version) or np.isin(version, shingles[common]).any()):
             yield text, *_tightest(common, shingles[common]), name, held, held / len(template)
 
 

@@ -165,6 +165,22 @@ def test_every_licence_keeps_its_name(spark):
     assert found == [(i, name, 3, 1.0) for i, (name, _) in enumerate(texts)]
 
 
+def test_versions_of_licences(spark):
+    """Made-up sentences: a version is only named where it stands in the text."""
+    long = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    texts = {
+        "Licensed under the GNU General Public License": "GPL-1.0-or-later",
+        "This tool is licensed under the GNU General Public License, version 1": "GPL-1.0-or-later",
+        "Licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "Licensed under the GNU Lesser General Public License v2.0": "LGPL-2.0-or-later",
+        "Licensed under the GNU Lesser General Public License v2.1": "LGPL-2.1",
+        f"{long}.": "GPL-1.0-or-later", f"{long}; either version 1 of the License": "GPL-1.0-or-later",
+        f"{long}; either version 2 of the License": "GPL-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((row.doc_id, row.licence) for row in licences.scan(docs).collect()) == list(enumerate(texts.values()))
+
+
 def test_neighbouring_notices_are_all_found(spark):
     by, by_nc = licences.TEMPLATES["CC-BY-4.0"][1], licences.TEMPLATES["CC-BY-NC-4.0"][1]
     docs = spark.createDataFrame([(1, f"{by}. {by_nc}. {by}. {by}.")], "doc_id long, text string")

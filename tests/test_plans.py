@@ -61,9 +61,9 @@ def test_batch_append_writes_few_files_per_folder(spark, data_root, scratch):
     rows = lake.read_lake(spark, os.path.join(data_root, "sf0.01")).drop("path", "line_no")
     lakefiles.write_lake(rows, f"{scratch}/lake", f"{scratch}/ck", f"{scratch}/staging")
     files = [os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/lake") for f in fs
-             if f.endswith(".json") and "_spark_metadata" not in d]
+             if f.endswith(".json.gz") and "_spark_metadata" not in d]
     folders = {os.path.dirname(f) for f in files}
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Each task writes a contiguous run of folders: at most one extra file per task boundary.
-    assert len(files) <= len(folders) + tasks
+    assert 0 < len(files) <= len(folders) + tasks
     assert lakefiles.read_lake(spark, f"{scratch}/lake").count() == rows.count()

@@ -88,7 +88,11 @@ def latest_measures(records: DataFrame) -> DataFrame:
 
 def info_of_records(records: DataFrame) -> DataFrame:
     """Each record's object and JSON text, with the text's digest."""
-    info = records.select("object_id", F.to_json(F.struct(*ENRICHED_COLUMNS)).alias("json_raw"))
+    return with_digest(records.select("object_id", F.to_json(F.struct(*ENRICHED_COLUMNS)).alias("json_raw")))
+
+
+def with_digest(info: DataFrame) -> DataFrame:
+    """``info`` with the digest of each record's JSON text."""
     return info.withColumns({name: F.xxhash64(F.lit(name), "json_raw") for name in INFO_DIGEST})
 
 

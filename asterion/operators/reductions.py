@@ -108,8 +108,12 @@ def max_by_object(snapshot: DataFrame, measure: str, levels: list[str] | None =
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each distinct stored record once per object, serialised as JSON (the info gauge)."""
-    return (records.select("object_id", record_json(stored_record(records)).alias("json_raw"))
-            .distinct())
+    return record_texts(records).distinct()
+
+
+def record_texts(records: DataFrame) -> DataFrame:
+    """Each stored record's object and its JSON text."""
+    return records.select("object_id", record_json(stored_record(records)).alias("json_raw"))
 
 
 def distinct_levels(records: DataFrame) -> DataFrame:

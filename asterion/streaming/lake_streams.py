@@ -156,8 +156,12 @@ def start_top_risk(lines: DataFrame, snapshot_table: str, top_table: str, checkp
 
 def start_distinct_records(lines: DataFrame, table: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct stored record once (deduplication state is never expired)."""
-    info = reductions.distinct_records(records(lines))
+    """Append each distinct stored record once.
+
+    Deduplication state is never expired, so it holds a digest of each record, not its text.
+    """
+    info = gauges.with_digest(reductions.record_texts(records(lines)))
+    info = info.dropDuplicates(gauges.INFO_DIGEST).drop(*gauges.INFO_DIGEST)
     return (info.writeStream.format("parquet").outputMode("append")
             .option("path", table).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -111,3 +111,14 @@ def test_relay_goes_on_where_it_stopped(spark, small_dir, scratch):
     assert sent.count() == batch.count() > 200 and not sent.exceptAll(batch).count()
     left_out = spark.read.parquet(f"{scratch}/skipped")
     assert left_out.count() == lines.count() - sent.count() and not left_out.filter("path is null or line_no is null").count()
+
+
+def test_state_of_distinct_records_holds_no_texts(spark, small_dir, scratch):
+    data = _committed_lines(spark, small_dir)
+    data.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(LINES).parquet(f"{scratch}/in")
+    lake_streams.wait(lake_streams.start_distinct_records(stream, f"{scratch}/info", f"{scratch}/ck"))
+    found, wanted = spark.read.parquet(f"{scratch}/info"), reductions.distinct_records(lake_plans.records(spark, small_dir))
+    assert found.count() == wanted.count() > 100 and not found.exceptAll(wanted).count()
+    keys = spark.read.format("statestore").load(f"{scratch}/ck").schema["key"].dataType
+    assert [field.dataType.typeName() for field in keys] == ["long", "long"]
